@@ -114,10 +114,13 @@ def zone_activity(zones_raw: DataFrame, totals: DataFrame, keep_geometry: bool =
 def rank_zones(activity: DataFrame) -> DataFrame:
     """Zones with any trips, by total descending then id, numbered 1, 2, 3.
 
+    Rows sharing an id are ordered by zone name and borough so that reruns agree.
+
     Zone tables are bounded by the map, not by the trip data, so the single
     ordered window runs over at most a few thousand rows.
     """
-    w = Window.orderBy(F.col("total").desc(), F.col("objectid").asc())
+    w = Window.orderBy(F.col("total").desc(), F.col("objectid").asc(),
+                       F.col("zone").asc_nulls_last(), F.col("borough").asc_nulls_last())
     return (activity.where(F.col("total") > 0)
             .select(F.row_number().over(w).cast("int").alias("rank"), *_ZONE_COLS,
                     "start_count", "end_count", "total"))

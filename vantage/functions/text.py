@@ -7,9 +7,14 @@ from pyspark.sql import Column, functions as F
 # One CSV field after its leading comma; lines are matched with a comma put in
 # front, so every match is non-empty and an empty first field is kept. A field
 # that opens with a double quote runs to its closing quote (doubled quotes stay
-# inside) and may carry unquoted text after it; an unterminated quote runs to
+# inside, matched as runs of other characters so the regex never recurses per
+# character) and may carry unquoted text after it; an unterminated quote runs to
 # the end of the line. Any other field runs to the next comma.
-CSV_FIELD = r',("(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)'
+CSV_FIELD = r',("[^"]*(?:""[^"]*)*(?:"[^,]*|$)|[^,]*)'
+
+# The inside of a quoted field, and the unquoted text after its closing quote.
+QUOTED_INNER = r'^"([^"]*(?:""[^"]*)*)'
+QUOTED_REST = r'^"[^"]*(?:""[^"]*)*"(.*)$'
 
 # A finite decimal number: optional sign, digits with an optional point and
 # exponent, surrounded by optional white space.
@@ -26,8 +31,8 @@ def csv_fields(line: Column) -> Column:
 
 def unquote(raw: Column) -> Column:
     """The value of a raw CSV field: quotes removed, doubled quotes halved."""
-    inner = F.regexp_extract(raw, r'^"((?:[^"]|"")*)', 1)
-    rest = F.regexp_extract(raw, r'^"(?:[^"]|"")*"(.*)$', 1)
+    inner = F.regexp_extract(raw, QUOTED_INNER, 1)
+    rest = F.regexp_extract(raw, QUOTED_REST, 1)
     return F.when(raw.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)) \
         .otherwise(raw)
 

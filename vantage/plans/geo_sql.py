@@ -6,16 +6,13 @@ search must reproduce.
 
 from __future__ import annotations
 
-from vantage.functions.text import BLANK_LINE, CSV_FIELD, FINITE_NUMBER
-
-_QUOTED_INNER = r'^"((?:[^"]|"")*)'
-_QUOTED_REST = r'^"(?:[^"]|"")*"(.*)$'
+from vantage.functions.text import BLANK_LINE, CSV_FIELD, FINITE_NUMBER, QUOTED_INNER, QUOTED_REST
 
 
 def _unquote(raw: str) -> str:
     return (f"CASE WHEN starts_with({raw}, '\"') THEN "
-            f"replace(regexp_extract({raw}, '{_QUOTED_INNER}', 1), '\"\"', '\"') "
-            f"|| regexp_extract({raw}, '{_QUOTED_REST}', 1) ELSE {raw} END")
+            f"replace(regexp_extract({raw}, '{QUOTED_INNER}', 1), '\"\"', '\"') "
+            f"|| regexp_extract({raw}, '{QUOTED_REST}', 1) ELSE {raw} END")
 
 
 def _number(raw: str) -> str:

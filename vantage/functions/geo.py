@@ -32,6 +32,19 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
+def haversine_from_radians(p1: Column, l1: Column, cos1: Column, p2: Column, l2: Column,
+                           cos2: Column) -> Column:
+    """:func:`haversine_km` from precomputed radians and cosines of latitude.
+
+    The arithmetic is the same, operation for operation, so the result is
+    identical; pair searches compute the per-point terms once per point rather
+    than once per pair.
+    """
+    a = F.pow(F.sin((p2 - p1) / 2), 2) + cos1 * cos2 * F.pow(F.sin((l2 - l1) / 2), 2)
+    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
+
+
 def unit_vector(lat: Column, lon: Column) -> list[Column]:
     """The point's position on the unit sphere as (x, y, z)."""
     p = F.radians(lat)

@@ -37,8 +37,25 @@ def unquote(raw: Column) -> Column:
         .otherwise(raw)
 
 
+def decimal_double(text: Column) -> Column:
+    """The text as a double when it is a decimal number, else null (may be infinite)."""
+    return F.regexp_extract(text, FINITE_NUMBER, 1).try_cast("double")
+
+
+def finite(value: Column) -> Column:
+    """The value when it is finite, else null (NaN compares above infinity)."""
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def finite_double(text: Column) -> Column:
     """The text as a double when it is a finite decimal number, else null."""
-    core = F.regexp_extract(text, FINITE_NUMBER, 1)
-    parsed = F.when(core != "", core.try_cast("double"))
-    return F.when(~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf"))), parsed)
+    return finite(decimal_double(text))
+
+
+def once(*cols: Column) -> Column:
+    """Evaluate ``cols`` once per row, as columns of a one-row generator.
+
+    Filters on the results cannot be pushed below a generator, so the optimizer
+    does not copy costly expressions (regular expressions here) into them.
+    """
+    return F.inline(F.array(F.struct(*cols)))

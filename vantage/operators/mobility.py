@@ -20,25 +20,29 @@ def arrivals(trips: DataFrame) -> DataFrame:
 
 
 def station_activity(trips: DataFrame) -> DataFrame:
-    """Full outer match of departures and arrivals by plain equality.
+    """Departures, arrivals and total per station, as a full outer match of the
+    two sides by plain equality: a null never equals anything.
 
-    A null never equals anything, so a key holding a null gives a start-only and
-    an end-only row. Both inputs are hash-partitioned on the same three keys by
-    their aggregates, so the join itself needs no further exchange.
+    Computed in one scan and one aggregate: every trip gives a start row and an
+    end row, grouped by (name, lat, lon). A key holding a null is also grouped
+    by its side, so it yields separate start-only and end-only rows, exactly as
+    the outer match would; other keys merge both sides. Counts combine
+    map-side, so a hub station costs one row per task in the shuffle.
     """
-    d = departures(trips).alias("d")
-    a = arrivals(trips).alias("a")
-    cond = ((F.col("d.station_name") == F.col("a.station_name"))
-            & (F.col("d.lat") == F.col("a.lat")) & (F.col("d.lon") == F.col("a.lon")))
-    both = d.join(a, cond, "full_outer")
-    start = F.coalesce(F.col("d.start_count"), F.lit(0)).cast("bigint")
-    end = F.coalesce(F.col("a.end_count"), F.lit(0)).cast("bigint")
-    present = F.col("d.start_count").isNotNull()
-    return both.select(
-        F.when(present, F.col("d.station_name")).otherwise(F.col("a.station_name")).alias("station_name"),
-        F.when(present, F.col("d.lat")).otherwise(F.col("a.lat")).alias("lat"),
-        F.when(present, F.col("d.lon")).otherwise(F.col("a.lon")).alias("lon"),
-        start.alias("start_count"), end.alias("end_count"), (start + end).alias("total"))
+    sides = F.explode(F.array(
+        F.struct(F.col("start_name").alias("n"), F.col("start_lat").alias("y"),
+                 F.col("start_lon").alias("x"), F.lit(True).alias("s")),
+        F.struct(F.col("end_name").alias("n"), F.col("end_lat").alias("y"),
+                 F.col("end_lon").alias("x"), F.lit(False).alias("s"))))
+    rows = trips.select(sides.alias("r")).select("r.*")
+    has_null = F.col("n").isNull() | F.col("y").isNull() | F.col("x").isNull()
+    keyed = rows.withColumn("_side", F.when(has_null, F.col("s")))
+    counts = keyed.groupBy("n", "y", "x", "_side").agg(
+        F.count_if(F.col("s")).alias("start_count"), F.count_if(~F.col("s")).alias("end_count"))
+    return counts.select(F.col("n").alias("station_name"), F.col("y").alias("lat"),
+                         F.col("x").alias("lon"), F.col("start_count").cast("bigint"),
+                         F.col("end_count").cast("bigint"),
+                         (F.col("start_count") + F.col("end_count")).cast("bigint").alias("total"))
 
 
 def top_stations(stations: DataFrame, k: int = 10) -> DataFrame:

@@ -70,3 +70,27 @@ def station_features(stations: DataFrame) -> DataFrame:
     return (stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
             .select("station_name", "lat", "lon", "start_count", "end_count", "total",
                     feature.alias("feature")))
+
+
+def _utc_day(ts: str) -> F.Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def station_net_flow(trips: DataFrame) -> DataFrame:
+    """Per station and UTC day: departures, arrivals and arrivals minus departures.
+
+    A station is its exact (name, lat, lon) with nulls grouping together, as in
+    the departure and arrival counts; a trip departs on its start day and
+    arrives on its stop day. One scan, one aggregate.
+    """
+    sides = F.explode(F.array(
+        F.struct(F.col("start_name").alias("n"), F.col("start_lat").alias("y"),
+                 F.col("start_lon").alias("x"), _utc_day("start_time").alias("d"), F.lit(True).alias("s")),
+        F.struct(F.col("end_name").alias("n"), F.col("end_lat").alias("y"),
+                 F.col("end_lon").alias("x"), _utc_day("stop_time").alias("d"), F.lit(False).alias("s"))))
+    counts = (trips.select(sides.alias("r")).select("r.*").groupBy("n", "y", "x", "d")
+              .agg(F.count_if(F.col("s")).alias("departures"), F.count_if(~F.col("s")).alias("arrivals")))
+    return counts.select(F.col("n").alias("station_name"), F.col("y").alias("lat"),
+                         F.col("x").alias("lon"), F.col("d").alias("day"),
+                         F.col("departures").cast("bigint"), F.col("arrivals").cast("bigint"),
+                         (F.col("arrivals") - F.col("departures")).cast("bigint").alias("net_flow"))

@@ -189,3 +189,24 @@ def zone_flows(trips: DataFrame, zones: DataFrame, cell: float | None = None) ->
              .join(e, (legs.end_lon == e.e_lon) & (legs.end_lat == e.e_lat)))
     return (flows.groupBy("start_objectid", "end_objectid").agg(F.sum("n").alias("trips"))
             .select("start_objectid", "end_objectid", F.col("trips").cast("bigint")))
+
+
+def zone_hourly_profile(trips: DataFrame, zones: DataFrame, cell: float | None = None) -> DataFrame:
+    """Trips starting in each zone id per UTC hour of day and rider type.
+
+    Rider types are compared lower-cased and trimmed, so 'Subscriber' and
+    'subscriber' are one type. Trips are counted per distinct start point, hour
+    and type first, so zones are looked up once per point; a start inside two
+    zone rows counts for each.
+    """
+    g = cell if cell is not None else choose_cell_size(zones)
+    hour = F.pmod(F.floor(F.unix_seconds("start_time") / 3600), F.lit(24)).cast("int")
+    per_point = (trips.where(F.col("start_lon").isNotNull() & F.col("start_lat").isNotNull())
+                 .groupBy(F.col("start_lon").alias("lon"), F.col("start_lat").alias("lat"),
+                          hour.alias("hour"), F.lower(F.trim("user_type")).alias("user_type"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+    points = per_point.select("lon", "lat").distinct()
+    located = locate_points(points, zones, "lon", "lat", g).where(F.col("objectid").isNotNull()) \
+        .select("lon", "lat", "objectid")
+    return (per_point.join(located, ["lon", "lat"]).groupBy("objectid", "hour", "user_type")
+            .agg(F.sum("n").cast("bigint").alias("trips")))

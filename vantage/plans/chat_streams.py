@@ -97,34 +97,43 @@ def start_report(spark: SparkSession, folder: str, every: str = "30 seconds") ->
     return _report_table(spark, table)
 
 
-def chat_activity_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def chat_activity_monitor(spark: SparkSession, folder: str, every: str = "30 seconds") -> DataFrame:
     """Consumer job: quarantine malformed records, keep per-sender activity, report it.
 
     Two streams read the topic: one appends malformed records to a quarantine
-    table, the other merges one- and ten-minute counts into a keyed table. Both
-    are stopped after the first half of the log and resumed from their
-    checkpoints. The number of malformed records is written as a metric.
+    table, the other merges one- and ten-minute counts into a keyed table. The
+    counting stream runs as a live report on a ``every`` processing-time
+    trigger over the first half of the log; it is then stopped, and the shutdown
+    emission resumes from its checkpoint over the rest. The number of malformed
+    records is written as a metric.
     """
     out = work_dir(spark, "chat_activity_monitor")
     log = read_table(spark, folder, "chat_log")
     topic = f"{out}/topic"
     bounds = log.agg(F.min("log_offset"), F.max("log_offset")).first()
     table = KeyedTable(f"{out}/report", REPORT_KEYS)
+    checkpoint = f"{out}/checkpoint"
     malformed = 0
     if bounds[0] is not None:
         middle = (bounds[0] + bounds[1] + 1) / 2
-        for lo, hi in ((bounds[0], middle), (middle, bounds[1] + 1)):
-            stage_in_order(log, topic, "log_offset", 2, lo, hi)
-            records = read_file_topic(spark, topic)
-            quarantine = (src.malformed_messages(records).writeStream.format("parquet")
-                          .option("path", f"{out}/quarantine")
-                          .option("checkpointLocation", f"{out}/quarantine_checkpoint")
-                          .trigger(availableNow=True).start())
-            observed = records.observe("topic", F.count(F.lit(1)).alias("records"))
-            counts = activity_counts_stream(src.read_messages(observed))
-            q = monitor.run_available(counts, table.merge, f"{out}/checkpoint")
-            quarantine.awaitTermination()
-            del q
+
+        def counting():
+            return activity_counts_stream(src.read_messages(read_file_topic(spark, topic, None)))
+
+        def quarantine():
+            q = (src.malformed_messages(read_file_topic(spark, topic, None)).writeStream.format("parquet")
+                 .option("path", f"{out}/quarantine")
+                 .option("checkpointLocation", f"{out}/quarantine_checkpoint")
+                 .trigger(availableNow=True).start())
+            q.awaitTermination()
+
+        stage_in_order(log, topic, "log_offset", 2, bounds[0], middle)
+        live = monitor.start_report(counting(), table.merge, checkpoint, every)
+        live.processAllAvailable()
+        quarantine()
+        stage_in_order(log, topic, "log_offset", 2, middle, bounds[1] + 1)
+        monitor.stop_report(live, counting(), table.merge, checkpoint)
+        quarantine()
         malformed = spark.read.parquet(f"{out}/quarantine").count()
     metrics = spark.createDataFrame([(int(malformed),)], "malformed_records bigint")
     write_table(metrics, f"{out}/metrics")

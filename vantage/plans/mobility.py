@@ -121,6 +121,14 @@ def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
     return zo.zone_flows(read_table(spark, folder, "bike_trips"), _zones(spark, folder))
 
 
+def station_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return mob.station_net_flow(_trips(spark, folder))
+
+
+def zone_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return zo.zone_hourly_profile(read_table(spark, folder, "bike_trips"), _zones(spark, folder))
+
+
 def bike_zone_report(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end month report; returns the zone ranking.
 

@@ -140,3 +140,22 @@ FROM bike_trips t
 JOIN located s ON t.start_lon = s.lon AND t.start_lat = s.lat
 JOIN located e ON t.end_lon = e.lon AND t.end_lat = e.lat
 GROUP BY 1, 2"""
+
+STATION_NET_FLOW_SQL = """
+SELECT station_name, lat, lon, day, count(*) FILTER (WHERE s) AS departures,
+       count(*) FILTER (WHERE NOT s) AS arrivals,
+       count(*) FILTER (WHERE NOT s) - count(*) FILTER (WHERE s) AS net_flow
+FROM (SELECT start_station_name AS station_name, start_lat AS lat, start_lon AS lon,
+             CAST(timezone('UTC', start_time) AS DATE) AS day, true AS s FROM bike_trips
+      UNION ALL
+      SELECT end_station_name, end_lat, end_lon, CAST(timezone('UTC', stop_time) AS DATE), false
+      FROM bike_trips)
+GROUP BY station_name, lat, lon, day"""
+
+ZONE_HOURLY_PROFILE_SQL = "WITH" + _ZONES.split("assigned AS")[0].rstrip().rstrip(",") + """
+SELECT z.objectid, CAST(hour(timezone('UTC', t.start_time)) AS INTEGER) AS hour,
+       lower(trim(t.user_type)) AS user_type, count(*)::BIGINT AS trips
+FROM bike_trips t JOIN zone_shapes z
+  ON t.start_lon IS NOT NULL AND t.start_lat IS NOT NULL AND z.parts IS NOT NULL
+ AND """ + _within("z.parts", "t.start_lon", "t.start_lat") + """
+GROUP BY 1, 2, 3"""

@@ -146,8 +146,13 @@ def _tuning(spark: SparkSession, folder: str, train: DataFrame) -> DataFrame:
 
 
 def tune_als(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-validated rank × regularisation grid; one row per setting."""
-    return _tuning(spark, folder, _sides(spark, folder)[0])
+    """Cross-validated rank × regularisation grid; one row per setting.
+
+    The winning rank and regularisation are also written as their own table.
+    """
+    scores = _tuning(spark, folder, _sides(spark, folder)[0])
+    write_table(scores.where("is_best"), f"{work_dir(spark, 'tune_als')}/winning_setting")
+    return scores
 
 
 def _best(scores: DataFrame) -> tuple[int, float]:

@@ -29,11 +29,12 @@ def normalize_messages(updates: DataFrame) -> DataFrame:
 def filter_channels(messages: DataFrame, channels: DataFrame) -> DataFrame:
     """Messages from subscribed channels only (a semi-join on the channel id).
 
-    The channel list is small and fixed by the listener's configuration, so
-    Spark broadcasts it; the message side is never shuffled.
+    The channel list is set by the listener's configuration and is normally
+    tiny, so Spark's size estimate broadcasts it and the message side is never
+    shuffled; a list too large to broadcast is joined by shuffle instead.
     """
     subscribed = channels.where(F.col("subscribed")).select("channel_id")
-    return messages.join(F.broadcast(subscribed), "channel_id", "left_semi") \
+    return messages.join(subscribed, "channel_id", "left_semi") \
         .select("update_id", *MESSAGE_COLS)
 
 

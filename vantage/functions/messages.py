@@ -70,3 +70,13 @@ def decoded_fields(payload: Column) -> dict[str, Column]:
         "epoch_s": F.expr(f"try_variant_get({v}, '$.timestamp', 'bigint')"),
         "reason": reason,
     }
+
+
+def report_line(username: Column, count: Column) -> Column:
+    """One line of the activity report: 'name, count'."""
+    return F.concat_ws(", ", username, count.cast("string"))
+
+
+def report_stamp(ts: Column) -> Column:
+    """The report heading stamp, HH:mm:ss of the report time."""
+    return F.date_format(ts, "HH:mm:ss")

@@ -137,7 +137,9 @@ def chat_activity_monitor(spark: SparkSession, folder: str, every: str = "30 sec
         malformed = spark.read.parquet(f"{out}/quarantine").count()
     metrics = spark.createDataFrame([(int(malformed),)], "malformed_records bigint")
     write_table(metrics, f"{out}/metrics")
-    return _report_table(spark, table)
+    report = write_table(_report_table(spark, table), f"{out}/report_ranked")
+    write_table(ops.report_lines(report), f"{out}/report_lines")
+    return report
 
 
 def chat_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Catalogue jobs against reference SQL, plus ranking edge cases."""
+"""Catalogue jobs against oracle SQL, plus ranking edge cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Chat batch jobs against reference SQL, Python JSON decoding and hand values."""
+"""Chat batch jobs against oracle SQL, Python JSON decoding and hand values."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Bike-share jobs against reference SQL, plus hand-made shapes."""
+"""Bike-share jobs against oracle SQL, plus hand-made shapes."""
 
 from __future__ import annotations
 

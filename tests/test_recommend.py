@@ -1,4 +1,4 @@
-"""Rating jobs against reference SQL, hand values and held-out accuracy."""
+"""Rating jobs against oracle SQL, hand values and held-out accuracy."""
 
 from __future__ import annotations
 

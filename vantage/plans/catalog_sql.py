@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalogue jobs, over ``movies`` and ``ratings``."""
+"""Oracle SQL (DuckDB dialect) for the catalogue jobs, over ``movies`` and ``ratings``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the chat jobs, over ``chat_updates``,
+"""Oracle SQL (DuckDB dialect) for the chat jobs, over ``chat_updates``,
 ``channels`` and ``chat_log``. The streaming jobs' final tables are stated by
 the same windows as batch SQL."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the place registry jobs, over ``place_lines``.
+"""Oracle SQL (DuckDB dialect) for the place registry jobs, over ``place_lines``.
 
 The pair reports rank every pair by brute force, which is what the pruned
 search must reproduce.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the bike-share jobs return.
+"""Oracle SQL (DuckDB dialect) stating what the bike-share jobs return.
 
 Each constant reads the raw tables by name (``bike_trips``, ``zones``) and is
 written independently of the Spark code, so tests can compare the two. The

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rating jobs with exact answers, over ``ratings``.
+"""Oracle SQL (DuckDB dialect) for the rating jobs with exact answers, over ``ratings``.
 
 The factorisation queries are learned, so they have no SQL; their row sets are
 checked against :data:`ALS_SCORED_ROWS_SQL` instead.

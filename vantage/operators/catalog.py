@@ -16,6 +16,14 @@ from vantage.sources.catalog import NO_GENRES, genre_array
 RANKINGS = ("most_rated", "least_rated", "best_rated", "worst_rated")
 
 
+def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows: any rows without ``order_by``, else the first in that order.
+
+    Without an order this reads only as many input splits as it needs.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def explode_genres(movies: DataFrame) -> DataFrame:
     """One row per movie and listed genre token, with the movie's token count."""
     arr = genre_array(F.col("genres"))

@@ -66,7 +66,7 @@ def filter_support(spark: SparkSession, folder: str, more_than: int = 10) -> Dat
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """A quick look at ``n`` catalogue rows; which rows is not a ranking."""
-    return _movies(spark, folder).limit(n)
+    return cat.preview(_movies(spark, folder), n)
 
 
 def most_rated(spark: SparkSession, folder: str, genre: str = "Thriller", k: int = 10) -> DataFrame:

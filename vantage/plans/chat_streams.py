@@ -85,14 +85,18 @@ def _report_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
 
 
 def start_report(spark: SparkSession, folder: str, every: str = "30 seconds") -> DataFrame:
-    """Run the activity report as a live query, then stop it with a final emission."""
+    """Run the activity report as a live query, then stop it with a final emission.
+
+    The live query emits on a fixed 30-second grid; after its first emission it
+    is stopped, and the shutdown emission covers whatever had not been reported.
+    """
     out = work_dir(spark, "start_report")
     topic = _staged_log(spark, folder, out)
     table = KeyedTable(f"{out}/report", REPORT_KEYS)
     stream = activity_counts_stream(src.read_messages(read_file_topic(spark, topic, None)))
     checkpoint = f"{out}/checkpoint"
     live = monitor.start_report(stream, table.merge, checkpoint, every)
-    live.processAllAvailable()
+    monitor.wait_for_batches(live, 1)
     monitor.stop_report(live, stream, table.merge, checkpoint)
     return _report_table(spark, table)
 
@@ -129,7 +133,7 @@ def chat_activity_monitor(spark: SparkSession, folder: str, every: str = "30 sec
 
         stage_in_order(log, topic, "log_offset", 2, bounds[0], middle)
         live = monitor.start_report(counting(), table.merge, checkpoint, every)
-        live.processAllAvailable()
+        monitor.wait_for_batches(live, 1)
         quarantine()
         stage_in_order(log, topic, "log_offset", 2, middle, bounds[1] + 1)
         monitor.stop_report(live, counting(), table.merge, checkpoint)

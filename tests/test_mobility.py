@@ -29,6 +29,7 @@ CASES = [
     ("network_summary", sql.NETWORK_SUMMARY_SQL),
     ("zone_flows", sql.ZONE_FLOWS_SQL),
     ("bike_zone_report", sql.BIKE_ZONE_REPORT_SQL),
+    ("zone_features", sql.ZONE_FEATURES_SQL),
     ("station_net_flow", sql.STATION_NET_FLOW_SQL),
     ("zone_hourly_profile", sql.ZONE_HOURLY_PROFILE_SQL),
 ]

@@ -159,3 +159,16 @@ FROM bike_trips t JOIN zone_shapes z
   ON t.start_lon IS NOT NULL AND t.start_lat IS NOT NULL AND z.parts IS NOT NULL
  AND """ + _within("z.parts", "t.start_lon", "t.start_lat") + """
 GROUP BY 1, 2, 3"""
+
+ZONE_FEATURES_SQL = "WITH" + _STATIONS + "," + _ZONES + """,
+activity AS (
+  SELECT z.objectid, z.zone, z.geometry, coalesce(t.start_count, 0)::BIGINT AS start_count,
+         coalesce(t.end_count, 0)::BIGINT AS end_count, coalesce(t.total, 0)::BIGINT AS total
+  FROM zones z LEFT JOIN zone_totals t ON z.objectid = t.objectid)
+SELECT objectid, zone, start_count, end_count, total,
+       '{"type":"Feature","geometry":'
+       || CASE WHEN coalesce(json_valid(geometry), false) THEN geometry ELSE 'null' END
+       || ',"properties":{"objectid":' || objectid || ',"zone":' || coalesce(to_json(zone)::VARCHAR, 'null')
+       || ',"start_count":' || start_count || ',"end_count":' || end_count || ',"total":' || total
+       || '}}' AS feature
+FROM activity"""

@@ -33,11 +33,15 @@ def _staged_log(spark: SparkSession, folder: str, out: str, chunks: int = CHUNKS
     return topic
 
 
-def _counting_run(spark: SparkSession, folder: str, job: str, watermark: str | None = None) -> DataFrame:
+def _counting_run(spark: SparkSession, folder: str, job: str, watermark: str | None = None,
+                  max_ahead_s: int | None = None) -> DataFrame:
     out = work_dir(spark, job)
     topic = _staged_log(spark, folder, out)
     table = KeyedTable(f"{out}/counts", WINDOW_KEYS)
-    counts = sliding_counts_stream(src.read_messages(read_file_topic(spark, topic)), watermark=watermark)
+    messages = src.read_messages(read_file_topic(spark, topic), keep=("log_time",))
+    if max_ahead_s is not None:
+        messages = messages.where(F.col("epoch_s") <= F.unix_seconds("log_time") + max_ahead_s)
+    counts = sliding_counts_stream(messages.drop("log_time"), watermark=watermark)
     monitor.run_available(counts, table.merge, f"{out}/checkpoint")
     return table.read(spark, SLIDING_SCHEMA)
 
@@ -52,10 +56,17 @@ def sender_window_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _counting_run(spark, folder, "sender_window_upsert")
 
 
-def with_retention(spark: SparkSession, folder: str, lateness: str = "10 minutes") -> DataFrame:
+def with_retention(spark: SparkSession, folder: str, lateness: str = "10 minutes",
+                   max_ahead_s: int | None = 900) -> DataFrame:
     """Sliding counts with a lateness limit: state behind the watermark is evicted
-    and records arriving behind it are ignored."""
-    return _counting_run(spark, folder, "with_retention", watermark=lateness)
+    and records arriving behind it are ignored.
+
+    The watermark follows the largest event time seen, so a single record
+    stamped far in the future would expire good state. Records stamped more
+    than ``max_ahead_s`` seconds after their append time are therefore kept out
+    of the counts (``None`` keeps them).
+    """
+    return _counting_run(spark, folder, "with_retention", watermark=lateness, max_ahead_s=max_ahead_s)
 
 
 def chat_monitor_restart(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,17 +51,19 @@ def _decoded(log: DataFrame) -> DataFrame:
     return with_v.select("*", *[c.alias(n) for n, c in fields.items()]).drop("_v")
 
 
-def read_messages(log: DataFrame, observation: Observation | None = None) -> DataFrame:
+def read_messages(log: DataFrame, observation: Observation | None = None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed messages from the topic log; malformed records are dropped.
 
     With an ``observation``, the number of dropped records is recorded as the
-    metric ``malformed`` when the result is computed.
+    metric ``malformed`` when the result is computed. ``keep`` names extra log
+    columns (such as ``log_time``) to carry along.
     """
     decoded = _decoded(log)
     if observation is not None:
         decoded = decoded.observe(observation, F.count_if(F.col("reason").isNotNull()).alias("malformed"),
                                   F.count(F.lit(1)).alias("records"))
-    return decoded.where(F.col("reason").isNull()).select("log_offset", *MESSAGE_COLS)
+    return decoded.where(F.col("reason").isNull()).select("log_offset", *MESSAGE_COLS, *keep)
 
 
 def malformed_messages(log: DataFrame) -> DataFrame:

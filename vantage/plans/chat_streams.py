@@ -22,7 +22,7 @@ from vantage.tables import SCHEMAS, read_table
 
 WINDOW_KEYS = ["window_start", "username"]
 REPORT_KEYS = ["report_time", "username"]
-CHUNKS = 4
+CHUNKS = 2
 SLIDING_SCHEMA = "window_start timestamp, window_end timestamp, username string, message_count bigint"
 REPORT_SCHEMA = "report_time timestamp, username string, count_1m bigint, count_10m bigint"
 

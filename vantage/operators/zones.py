@@ -129,12 +129,12 @@ def rank_zones(activity: DataFrame) -> DataFrame:
 def zone_classes(activity: DataFrame, bins: int = 7) -> DataFrame:
     """Equal-width classes 0..bins-1 of each zone's total between min and max.
 
-    The one-row min/max aggregate is joined back as a broadcast constant.
+    The minimum and maximum come from one aggregate used as a scalar subquery.
     """
-    bounds = activity.agg(F.min("total").alias("lo"), F.max("total").alias("hi"))
-    cls = (F.when(F.col("hi") == F.col("lo"), F.lit(bins // 2))
-           .otherwise(F.least(F.expr(f"(total - lo) * {bins} div (hi - lo)"), F.lit(bins - 1))))
-    return (activity.crossJoin(F.broadcast(bounds))
+    bounds = activity.agg(F.struct(F.min("total").alias("lo"), F.max("total").alias("hi"))).scalar()
+    cls = F.when(F.col("_hi") == F.col("_lo"), F.lit(bins // 2)).otherwise(
+        F.least(F.expr(f"(total - _lo) * {bins} div (_hi - _lo)"), F.lit(bins - 1)))
+    return (activity.withColumn("_lo", bounds.getField("lo")).withColumn("_hi", bounds.getField("hi"))
             .select("objectid", "zone", "total", cls.cast("int").alias("zone_class")))
 
 
@@ -157,11 +157,11 @@ def zone_features(activity: DataFrame) -> DataFrame:
 
 def network_summary(ranked_zones: DataFrame, stations: DataFrame) -> DataFrame:
     """One row: zones with trips, station rows, and trips as half the total."""
-    z = ranked_zones.agg(F.count(F.lit(1)).alias("active_zones"))
-    s = stations.agg(F.count(F.lit(1)).alias("station_rows"),
-                     F.expr("coalesce(sum(total), 0) div 2").alias("trips"))
-    return z.crossJoin(s).select(F.col("active_zones").cast("bigint"),
-                                 F.col("station_rows").cast("bigint"), F.col("trips").cast("bigint"))
+    s = stations.agg(F.struct(F.count(F.lit(1)).alias("n"),
+                              F.expr("coalesce(sum(total), 0) div 2").alias("trips"))).scalar()
+    return ranked_zones.agg(F.count(F.lit(1)).alias("active_zones")).select(
+        F.col("active_zones").cast("bigint"), s.getField("n").cast("bigint").alias("station_rows"),
+        s.getField("trips").cast("bigint").alias("trips"))
 
 
 def zone_flows(trips: DataFrame, zones: DataFrame, cell: float | None = None) -> DataFrame:

@@ -179,9 +179,9 @@ def _compare(base: DataFrame, knn: DataFrame, als: DataFrame) -> DataFrame:
     rows = (base.select(F.lit("baseline").alias("model"), "rmse", "n_scored")
             .unionByName(knn.select(F.lit("user_knn").alias("model"), "rmse", "n_scored"))
             .unionByName(als.select(F.lit("als").alias("model"), "rmse", "n_scored")))
-    b = F.broadcast(base.select(F.col("rmse").alias("_base")))
-    return rows.crossJoin(b).select("model", "rmse", "n_scored",
-                                    rc.improvement_pct(F.col("_base"), F.col("rmse")).alias("improvement_pct"))
+    b = base.select("rmse").scalar()
+    return rows.select("model", "rmse", "n_scored",
+                       rc.improvement_pct(b, F.col("rmse")).alias("improvement_pct"))
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,3 +104,26 @@ def test_feature_layers_parse(spark, sf001):
         f = json.loads(r.feature)
         assert f["geometry"]["coordinates"] == [r.lon, r.lat]
         assert f["properties"]["station_name"] == r.station_name
+
+
+def test_net_flow_and_hourly_profile_by_hand(spark):
+    # Made-up trips: one crosses UTC midnight, rider types differ only in case and spacing.
+    zone = {"type": "Polygon", "coordinates": [_square(0, 0, 4, 4)]}
+    zones_raw = spark.createDataFrame([(1, "one", "b", json.dumps(zone))],
+                                      "objectid bigint, zone string, borough string, geometry string")
+    rows = [("2025-02-01 23:50:00", "2025-02-02 00:10:00", "A", 1.0, 1.0, "B", 9.0, 9.0, "Subscriber"),
+            ("2025-02-01 23:55:00", "2025-02-01 23:58:00", "A", 1.0, 1.0, "A", 1.0, 1.0, "subscriber "),
+            ("2025-02-02 00:30:00", "2025-02-02 00:40:00", "B", 9.0, 9.0, "A", 1.0, 1.0, "Customer")]
+    trips = spark.createDataFrame(rows, "start_time string, stop_time string, start_station_name string, "
+                                        "start_lat double, start_lon double, end_station_name string, "
+                                        "end_lat double, end_lon double, user_type string")
+    trips = trips.withColumn("start_time", trips.start_time.cast("timestamp")) \
+        .withColumn("stop_time", trips.stop_time.cast("timestamp"))
+    from vantage.sources.trips import load_trips
+    flow = {(r.station_name, str(r.day)): (r.departures, r.arrivals, r.net_flow)
+            for r in mob.station_net_flow(load_trips(trips)).collect()}
+    assert flow == {("A", "2025-02-01"): (2, 1, -1), ("B", "2025-02-02"): (1, 1, 0),
+                    ("A", "2025-02-02"): (0, 1, 1)}
+    profile = {(r.objectid, r.hour, r.user_type): r.trips
+               for r in zo.zone_hourly_profile(trips, read_zones(zones_raw)).collect()}
+    assert profile == {(1, 23, "subscriber"): 2}

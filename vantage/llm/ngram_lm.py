@@ -39,7 +39,8 @@ BITS_PER_TOKEN = 8
 MAX_BYTES = 1 << 29
 SEGMENT_TOKENS = 1 << 21                  # training tokens to a filter segment
 TABLE_WORDS = 1 << 20
-HELD_PAIRS = 1 << 22                      # n-grams a task gathers before it adds up equal ones
+TEXTS = 2048                              # texts scored together
+HELD_NGRAMS = 1 << 22                     # n-grams a task gathers before it adds up equal ones
 PAIR_WEIGHT = 200.0                       # pseudo-count with which the unigram model smooths word pairs
 FOLDS, HELD = 7, 2
 
@@ -67,6 +68,14 @@ def added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return key[first], np.add.reduceat(count[order], first) if len(key) else count
 
 
+def counted(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with how often each occurs."""
+    key = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    key.sort()
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    return key[first], np.diff(first, append=len(key))
+
+
 def gathered(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Counts of the keys in a task's texts, added up whenever enough have come together."""
     keys: list[np.ndarray] = []
@@ -74,10 +83,10 @@ def gathered(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[tuple[np.nd
     for batch in batches:
         keys.append(keys_of(*tokens_of(batch.column(0))))
         size += len(keys[-1])
-        if size >= HELD_PAIRS:
-            yield added_up(keys, [np.ones(len(k), np.int64) for k in keys])
+        if size >= HELD_NGRAMS:
+            yield counted(keys)
             keys, size = [], 0
-    yield added_up(keys, [np.ones(len(k), np.int64) for k in keys])
+    yield counted(keys)
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -100,25 +109,35 @@ class CountFilter:
     least: int       # counts below this are not held
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Estimated counts, by probing level after level; 0 for an n-gram that is not held."""
+        """Estimated counts, by probing level after level; 0 for an n-gram that is not held.
+
+        Equal keys are probed once: the frequent ones, which have many levels, repeat most.
+        """
+        keys, back = np.unique(keys, return_inverse=True)
         levels = np.zeros(len(keys), np.int64)
         active = np.arange(len(keys))
+        start = (keys >> np.uint64(self.shift)).astype(np.int64) * self.size if self.shift < 64 \
+            else np.zeros(len(keys), np.int64)
         level = 0
         while len(active):
             level += 1
+            hashes = level_hashes(keys[active], level)
             for probe in range(PROBES):
-                at = probe_place(keys[active], level, probe, self.size)
-                if self.shift < 64:
-                    at = at + (keys[active] >> np.uint64(self.shift)).astype(np.int64) * self.size
-                active = active[self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0]
+                at = start[active] + probe_place(hashes, probe, self.size)
+                there = self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0
+                active, hashes = active[there], hashes[there]
             levels[active] = level
-        return np.where(levels > 0, self.least * middle_count(levels), 0.0)
+        return np.where(levels > 0, self.least * middle_count(levels), 0.0)[back]
+
+
+def level_hashes(keys: np.ndarray, level: int) -> np.ndarray:
+    return mixed(keys + np.uint64(level * LEVEL % (1 << 64)))
 
 
-def probe_place(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
-    h = mixed(keys + np.uint64(level * LEVEL % (1 << 64)))
-    step = (h & np.uint64(0xFFFFFFFF)) | np.uint64(1)
-    place = ((h >> np.uint64(32)) + np.uint64(probe) * step) & np.uint64(0xFFFFFFFF)
+def probe_place(hashes: np.ndarray, probe: int, size: int) -> np.ndarray:
+    """Bit number within a segment: two halves of one hash give all probes of a level."""
+    step = (hashes & np.uint64(0xFFFFFFFF)) | np.uint64(1)
+    place = ((hashes >> np.uint64(32)) + np.uint64(probe) * step) & np.uint64(0xFFFFFFFF)
     return (place * np.uint64(size) >> np.uint64(32)).astype(np.int64)
 
 
@@ -162,8 +181,9 @@ def fit_filter(docs: DataFrame, n_tokens: int, text_col: str = "text", max_bytes
         levels = count_levels(counts / least)
         bits = np.zeros(size, bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
+            hashes = level_hashes(keys[levels >= level], level)
             for probe in range(PROBES):
-                bits[probe_place(keys[levels >= level], level, probe, size)] = True
+                bits[probe_place(hashes, probe, size)] = True
         block = np.packbits(bits, bitorder="little").tobytes()
         yield pa.RecordBatch.from_pylist([{"segment": key[0].as_py(), "block": block}], schema=schema)
 
@@ -171,7 +191,7 @@ def fit_filter(docs: DataFrame, n_tokens: int, text_col: str = "text", max_bytes
     fields = "segment int, block binary"
     segments = docs.select(text_col).mapInArrow(count, fields).groupBy("segment").applyInArrow(hold, fields)
     bits = np.zeros((1 << power) * size // 8, np.uint8)
-    for row in segments.toLocalIterator():
+    for row in segments.collect():  # the filter, of a size set beforehand
         bits[row.segment * size // 8:(row.segment + 1) * size // 8] = np.frombuffer(row.block, np.uint8)
     return CountFilter(bits, shift, size, least)
 
@@ -259,13 +279,12 @@ def score_texts(docs: DataFrame, counts: DataFrame, held: CountFilter, id_col: s
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, held = model.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
                 tokens, bounds = tokens_of(part.column(1))
                 exact = table.find(tokens)
                 base = np.where(exact > 0, np.log10(exact + 1) - norm, 0.0 if not whole else -norm)
-                kinds, kind = np.unique(tokens, return_inverse=True)
-                single = held.counts(mixed(kinds))[kind]
+                single = held.counts(mixed(tokens))
                 before = np.empty_like(single)
                 before[1:] = single[:-1]
                 before[bounds[:-1]] = held.counts(mixed(np.array([END])))[0]

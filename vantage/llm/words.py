@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,10 @@ import pyarrow.compute as pc
 
 from vantage.llm.corpus import combined, text_bytes
 
-PIECE = 1 << 21  # bytes hashed together; a piece ends between two words
+PIECE = 1 << 20  # bytes hashed together; a piece ends between two words
 _RNG = np.random.default_rng(7)
 BYTE_VALUES = _RNG.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
-BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0x9E3779B97F4A7C15
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -41,6 +42,12 @@ def plain_table() -> np.ndarray:
 SPACED, PLAIN = spaced_table(), plain_table()
 
 
+@lru_cache(maxsize=2)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse, modulo 2^64."""
+    return tuple(np.cumprod(np.full(n, b % (1 << 64), np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+
+
 @dataclass
 class Words:
     """Every word's hash and byte span, and where each text's words begin (one more entry: the end)."""
@@ -70,13 +77,13 @@ def hash_words(texts: pa.Array, table: np.ndarray) -> Words:
         begins[edges] = inside[edges]
         starts = np.flatnonzero(begins)
         if len(starts):
-            values = values[inside]
-            offsets = np.cumsum(inside)[starts] - 1
-            sizes = np.diff(offsets, append=len(values))
-            powers = np.cumprod(np.full(int(sizes.max()), BASE))
-            place = np.arange(len(values)) - np.repeat(offsets, sizes)
-            sums = np.add.reduceat(values * powers[place], offsets)
-            found.append((mixed(sums), starts + lo, starts + lo + sizes))
+            # A word is a sum of byte values times powers of their place, moved back to place 0.
+            up, down = powers(max(PIECE, hi - lo))
+            values *= up[:hi - lo]
+            hashes = np.add.reduceat(values, starts) * down[starts]
+            ends = inside
+            ends[:-1] &= ~inside[1:] | begins[1:]
+            found.append((mixed(hashes), starts + lo, np.flatnonzero(ends) + lo + 1))
         lo = hi
     if not found:
         none = np.zeros(0, np.int64)

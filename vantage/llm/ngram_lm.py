@@ -191,7 +191,7 @@ def fit_filter(docs: DataFrame, n_tokens: int, text_col: str = "text", max_bytes
     fields = "segment int, block binary"
     segments = docs.select(text_col).mapInArrow(count, fields).groupBy("segment").applyInArrow(hold, fields)
     bits = np.zeros((1 << power) * size // 8, np.uint8)
-    for row in segments.collect():  # the filter, of a size set beforehand
+    for row in segments.toLocalIterator():  # one segment at a time; together they have the size set beforehand
         bits[row.segment * size // 8:(row.segment + 1) * size // 8] = np.frombuffer(row.block, np.uint8)
     return CountFilter(bits, shift, size, least)
 

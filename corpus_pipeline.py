@@ -1 +1,84 @@
-"""The corpus preparation pipeline."""
+"""The corpus preparation pipeline: from raw documents to token ids.
+
+Each stage takes ``(spark, docs, sf_dir)``, works on all documents that the stage
+before it kept, and returns a DataFrame. ``run`` writes each stage's result as
+Parquet to the shared work folder and reads it back for the next, so a lost
+executor costs a stage at most. All stages but the last return the columns of
+``documents``.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from vantage.llm import bpe, decontaminate, jaccard_join, language, suffix_dedup
+from vantage.llm.corpus import read_table
+from vantage.session import work_dir
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose language can't be told: no letters, or two languages equally near.
+
+    The languages are learned from the documents that name theirs. A document without a language
+    gets the predicted one; one that has a language keeps it.
+    """
+    judged = language.predict_languages(docs, language.fit_languages(docs))
+    kept = judged.where((F.col("lang_pred") != language.UNDETERMINED) & ~F.col("ambiguous"))
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each class of near duplicates: the one with the least id.
+
+    Of rows that repeat id and text one stays. A class without ids keeps a row for each text.
+    """
+    classes = jaccard_join.near_duplicates(docs.select("doc_id", "text"))
+    no_id = F.lit(-(1 << 63))
+    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))) \
+        .select(F.coalesce("doc_id", no_id).alias("_id")).distinct()
+    return docs.withColumn("_id", F.coalesce("doc_id", no_id)).join(kept, "_id", "left_semi") \
+        .withColumn("_text", F.xxhash64("text")).dropDuplicates(["_id", "_text"]).select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 100 bytes or more that an earlier document already has; drop what is left blank.
+
+    What a cut leaves of a divided character goes as well, and ``n_chars`` is counted anew.
+    """
+    left = suffix_dedup.remove_repeats(docs)
+    rest = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
+    return left.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text"))) \
+        .where(F.trim("text") != "") \
+        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of the benchmark."""
+    found = decontaminate.find_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(found, docs.doc_id.eqNullSafe(found.doc_id), "left_anti")
+
+
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of each text, with their number."""
+    encoded = bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
+STAGES = [
+    ("language", identify_language),
+    ("near_duplicates", drop_near_duplicates),
+    ("repeated_passages", cut_repeated_passages),
+    ("benchmark", drop_contaminated),
+    ("tokens", encode_tokens),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``."""
+    docs, folder = read_table(spark, sf_dir, "documents"), work_dir(spark, "pipeline")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+    return docs

@@ -33,7 +33,7 @@ TREES = 16
 LONGEST_PREFIX = 8       # MinHash values
 RECALL = 0.999           # of pairs exactly at the threshold
 TEXTS = 1024             # documents whose shingles are sorted together
-BLOCK = 2048             # texts compared with each other by one task
+BLOCK = 512              # texts compared with each other by one task
 SEEN_BITS = 1 << 26      # the filter for the second reading, 8 MB at most
 
 _RNG = np.random.default_rng(31)

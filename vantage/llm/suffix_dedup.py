@@ -4,7 +4,7 @@ A byte goes when a string of ``WIDTH`` bytes around it also starts earlier: in a
 document with a smaller id, or before in the same document. The strings are
 compared by suffix arrays over bounded parts of the corpus:
 
-1. Every string of ``WIDTH`` bytes has an anchor, the 16 bytes in it with the least
+1. Every string of ``WIDTH`` bytes has an anchor, the 32 bytes in it with the least
    hash, so equal strings have equal anchors. One pass marks in a bit set which
    anchors occur twice. Most text has none and is never shuffled.
 2. Stretches of strings with a repeated anchor are sent to that anchor's bucket.
@@ -29,7 +29,7 @@ from vantage.llm.counting import added_up, counted, packed, unpacked
 from vantage.llm.words import mixed
 
 WIDTH = 100              # bytes of a string that may occur once only
-ANCHOR = 16              # bytes
+ANCHOR = 32              # bytes; long enough that unrelated text does not share it
 PIECE = 1 << 18          # bytes whose anchors are found together
 TEXTS = 2048             # documents whose equal stretches are sent once
 BUCKET = 1 << 22         # bytes of corpus for each bucket of stretches
@@ -53,7 +53,11 @@ def stretches(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         if len(part) < WIDTH:
             break
         eight = words_at(part)
-        hashes = mixed(eight[:len(part) - ANCHOR + 1] * STEP + eight[8:len(part) - ANCHOR + 9])
+        count = len(part) - ANCHOR + 1
+        hashes = np.zeros(count, np.uint64)
+        for k in range(0, ANCHOR, 8):
+            hashes = (hashes ^ hashes >> np.uint64(29)) * STEP + eight[k:k + count]
+        hashes = mixed(hashes)
         least = hashes & ~LOW | np.arange(len(hashes), dtype=np.uint64)
         size, full = 1, WIDTH - ANCHOR + 1
         while size < full:  # the least of twice as many, until the whole string is covered
@@ -67,7 +71,8 @@ def stretches(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
             continue
         place, owner = place[at], owner[at]
         first = np.flatnonzero(np.append(True, (np.diff(place) != 0) | (np.diff(at) != 1) | (np.diff(owner) != 0)))
-        found.append((owner[first], at[first] + lo, np.diff(first, append=len(at)), hashes[place[first]]))
+        found.append((owner[first], at[first] + lo, np.diff(first, append=len(at)),
+                      mixed(hashes[place[first]])))  # least hashes are all small: spread them again
     if not found:
         none = np.zeros(0, np.int64)
         return none, none, none, none.astype(np.uint64)

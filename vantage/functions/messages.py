@@ -32,42 +32,55 @@ def encode_message(username: Column, channel_id: Column, message_id: Column, tex
                               epoch_s.alias("timestamp")), {"ignoreNullFields": "false"})
 
 
-def _field(v: str, key: str) -> str:
-    return f"try_variant_get({v}, '$.{key}', 'variant')"
+def _field(key: str) -> str:
+    return f"try_variant_get(_pair, '$[0].{key}', 'variant')"
 
 
-def decoded_fields(payload: Column) -> dict[str, Column]:
-    """Strict decoding of one payload into message fields and a reject reason.
+def parsed_payload(payload: Column) -> tuple[Column, Column]:
+    """Columns ``_pair`` and ``_mark``: the payload parsed in an array with a mark, and the mark.
 
-    ``_v`` is the parsed payload; the other expressions read it by that name,
-    so add ``_v`` as a column first.
+    The parser stops after the first value and ignores what follows. The payload
+    is therefore parsed as the first of two array elements, the second being a
+    digest of the payload: with anything after the first value, that digest is
+    not the second element or the array does not parse.
+    """
+    mark = F.md5(payload.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]')))
+    return pair.alias("_pair"), mark.alias("_mark")
+
+
+def decoded_fields() -> dict[str, Column]:
+    """Strict decoding of a parsed payload into message fields and a reject reason.
+
+    Reads the columns of :func:`parsed_payload`, which are evaluated once per record.
 
     Integers must be JSON integer literals (a fraction, a number in a string or
     a boolean is a wrong type); username must be a string; text may be a
     string, null or absent. ``reason`` is null for a good record, else the
     first of 'not_json', 'not_object', 'missing_field' and 'bad_type'.
     """
-    v = "_v"
-    kinds = {k: F.expr(f"schema_of_variant({_field(v, k)})") for k in MESSAGE_KEYS}
+    v = "try_variant_get(_pair, '$[0]', 'variant')"
+    whole = F.coalesce(F.expr("try_variant_get(_pair, '$[1]', 'string')") == F.col("_mark"), F.lit(False))
+    is_object = F.coalesce(F.expr(f"schema_of_variant({v})").startswith("OBJECT<"), F.lit(False))
+    kinds = {k: F.expr(f"schema_of_variant({_field(k)})") for k in MESSAGE_KEYS}
     missing = F.lit(False)
     for k in REQUIRED_KEYS:
-        missing = missing | F.expr(f"{_field(v, k)} IS NULL")
+        missing = missing | F.expr(f"{_field(k)} IS NULL")
     bad = ~(kinds["username"] == "STRING")
     for k in ("channel_id", "message_id", "timestamp"):
         bad = bad | ~(kinds[k] == "BIGINT")
-    text_present = F.expr(f"{_field(v, 'text')} IS NOT NULL")
+    text_present = F.expr(f"{_field('text')} IS NOT NULL")
     bad = bad | (text_present & ~kinds["text"].isin("STRING", "VOID"))
-    reason = (F.when(F.col(v).isNull(), F.lit("not_json"))
-              .when(~F.expr(f"schema_of_variant({v})").startswith("OBJECT<"), F.lit("not_object"))
+    reason = (F.when(~whole, F.lit("not_json"))
+              .when(~is_object, F.lit("not_object"))
               .when(missing, F.lit("missing_field"))
               .when(bad, F.lit("bad_type")))
     return {
-        "_v": F.try_parse_json(payload),
-        "username": F.expr(f"try_variant_get({v}, '$.username', 'string')"),
-        "channel_id": F.expr(f"try_variant_get({v}, '$.channel_id', 'bigint')"),
-        "message_id": F.expr(f"try_variant_get({v}, '$.message_id', 'bigint')"),
-        "text": F.coalesce(F.expr(f"try_variant_get({v}, '$.text', 'string')"), F.lit("")),
-        "epoch_s": F.expr(f"try_variant_get({v}, '$.timestamp', 'bigint')"),
+        "username": F.expr("try_variant_get(_pair, '$[0].username', 'string')"),
+        "channel_id": F.expr("try_variant_get(_pair, '$[0].channel_id', 'bigint')"),
+        "message_id": F.expr("try_variant_get(_pair, '$[0].message_id', 'bigint')"),
+        "text": F.coalesce(F.expr("try_variant_get(_pair, '$[0].text', 'string')"), F.lit("")),
+        "epoch_s": F.expr("try_variant_get(_pair, '$[0].timestamp', 'bigint')"),
         "reason": reason,
     }
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, functions as F
 
-from vantage.functions.messages import decoded_fields, encode_message, sender_name
+from vantage.functions.messages import decoded_fields, encode_message, parsed_payload, sender_name
+from vantage.functions.text import once
 
 MESSAGE_COLS = ["username", "channel_id", "message_id", "text", "epoch_s"]
 
@@ -46,9 +47,8 @@ def publish_records(messages: DataFrame) -> DataFrame:
 
 
 def _decoded(log: DataFrame) -> DataFrame:
-    fields = decoded_fields(F.col("payload"))
-    with_v = log.withColumn("_v", fields.pop("_v"))
-    return with_v.select("*", *[c.alias(n) for n, c in fields.items()]).drop("_v")
+    parsed = log.select("*", once(*parsed_payload(F.col("payload"))))
+    return parsed.select("*", *[c.alias(n) for n, c in decoded_fields().items()]).drop("_pair", "_mark")
 
 
 def read_messages(log: DataFrame, observation: Observation | None = None,

@@ -11,6 +11,9 @@ from vantage.operators import chat as ops
 from vantage.plans import chat, chat_sql as sql
 from vantage.sources import chat as src
 
+# A record made up for the tests.
+GOOD = '{"username": "a", "channel_id": 1, "message_id": 7, "timestamp": 1741932000}'
+
 CASES = [
     ("normalize_messages", sql.NORMALIZE_MESSAGES_SQL),
     ("filter_channels", sql.FILTER_CHANNELS_SQL),
@@ -93,3 +96,19 @@ def test_hand_windows(spark):
     report = {(r.report_time.timestamp(), r.username): (r.count_1m, r.count_10m)
               for r in ops.activity_counts(msgs).collect()}
     assert report[(1200, "ann")] == (2, 3) and report[(1200, "bob")] == (0, 1)
+
+
+@pytest.mark.parametrize("payload,reason", [
+    (GOOD, None), (f" {GOOD} ", None), (f"{GOOD} trailing", "not_json"), (f"{GOOD} {GOOD}", "not_json"),
+    (f"{GOOD},{GOOD}", "not_json"), (f"{GOOD}]", "not_json"), (GOOD[:-1], "not_json"), ("", "not_json"),
+    ("null", "not_object"), ("[1]", "not_object"), ("{}", "missing_field"), (GOOD.replace("7", "7.5"), "bad_type")])
+def test_payload_must_be_one_whole_object(spark, payload, reason):
+    log = spark.createDataFrame([(0, payload)], "log_offset bigint, payload string")
+    assert [r.reason for r in src.malformed_messages(log).collect()] == ([reason] if reason else [])
+    assert src.read_messages(log).count() == (reason is None)
+
+
+def test_payload_is_parsed_once(spark):
+    log = spark.createDataFrame([(0, GOOD)], "log_offset bigint, payload string")
+    plan = src.read_messages(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.lower().count("parsejson") == 1

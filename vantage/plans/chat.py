@@ -43,9 +43,17 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded topic records; the dropped count is the ``malformed`` metric of
-    the observation named ``read_messages``, available once the result is computed."""
-    return _messages(spark, folder, Observation("read_messages"))
+    """Decoded topic records, written as a table.
+
+    The numbers of records read and dropped, counted in the same pass, are written
+    next to it as ``metrics`` (records, malformed).
+    """
+    out = work_dir(spark, "read_messages")
+    counts = Observation("read_messages")
+    messages = write_table(_messages(spark, folder, counts), f"{out}/messages")
+    write_table(spark.createDataFrame([(counts.get["records"], counts.get["malformed"])],
+                                      "records bigint, malformed bigint"), f"{out}/metrics")
+    return messages
 
 
 def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:

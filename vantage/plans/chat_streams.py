@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vantage.operators import chat as ops
-from vantage.session import work_dir
+from vantage.session import path_exists, work_dir
 from vantage.sources import chat as src
 from vantage.sources.tables_io import write_table
 from vantage.streaming import monitor
-from vantage.streaming.topic import read_file_topic, stage_in_order
+from vantage.streaming.topic import TOPIC_SCHEMA, read_file_topic, stage_in_order
 from vantage.streaming.upsert import KeyedTable
 from vantage.streaming.windows import activity_counts_stream, sliding_counts_stream
 from vantage.tables import SCHEMAS, read_table
@@ -23,6 +23,7 @@ from vantage.tables import SCHEMAS, read_table
 WINDOW_KEYS = ["window_start", "username"]
 REPORT_KEYS = ["report_time", "username"]
 CHUNKS = 2
+RETENTION_BATCHES = 12
 SLIDING_SCHEMA = "window_start timestamp, window_end timestamp, username string, message_count bigint"
 REPORT_SCHEMA = "report_time timestamp, username string, count_1m bigint, count_10m bigint"
 
@@ -33,16 +34,11 @@ def _staged_log(spark: SparkSession, folder: str, out: str, chunks: int = CHUNKS
     return topic
 
 
-def _counting_run(spark: SparkSession, folder: str, job: str, watermark: str | None = None,
-                  max_ahead_s: int | None = None) -> DataFrame:
+def _counting_run(spark: SparkSession, folder: str, job: str) -> DataFrame:
     out = work_dir(spark, job)
-    topic = _staged_log(spark, folder, out)
     table = KeyedTable(f"{out}/counts", WINDOW_KEYS)
-    messages = src.read_messages(read_file_topic(spark, topic), keep=("log_time",))
-    if max_ahead_s is not None:
-        messages = messages.where(F.col("epoch_s") <= F.unix_seconds("log_time") + max_ahead_s)
-    counts = sliding_counts_stream(messages.drop("log_time"), watermark=watermark)
-    monitor.run_available(counts, table.merge, f"{out}/checkpoint")
+    messages = src.read_messages(read_file_topic(spark, _staged_log(spark, folder, out)))
+    monitor.run_available(sliding_counts_stream(messages), table.merge, f"{out}/checkpoint")
     return table.read(spark, SLIDING_SCHEMA)
 
 
@@ -57,16 +53,30 @@ def sender_window_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_retention(spark: SparkSession, folder: str, lateness: str = "10 minutes",
-                   max_ahead_s: int | None = 900) -> DataFrame:
+                   max_ahead_s: int | None = None, batches: int = RETENTION_BATCHES) -> DataFrame:
     """Sliding counts with a lateness limit: state behind the watermark is evicted
     and records arriving behind it are ignored.
 
-    The watermark follows the largest event time seen, so a single record
-    stamped far in the future would expire good state. Records stamped more
-    than ``max_ahead_s`` seconds after their append time are therefore kept out
-    of the counts (``None`` keeps them).
+    The watermark moves between micro-batches, so the log is replayed in many. It
+    follows the largest event time seen: one record stamped far in the future
+    would expire good state. Where that can happen, ``max_ahead_s`` sets aside the
+    records stamped more than so many seconds after their append time; they are
+    written to the job's ``early`` table and counted in its metrics.
     """
-    return _counting_run(spark, folder, "with_retention", watermark=lateness, max_ahead_s=max_ahead_s)
+    out = work_dir(spark, "with_retention")
+    topic = _staged_log(spark, folder, out, batches)
+    table = KeyedTable(f"{out}/counts", WINDOW_KEYS)
+    ahead = F.col("epoch_s") > F.unix_seconds("log_time") + F.lit(max_ahead_s or 0)
+    if max_ahead_s is not None and path_exists(spark, topic):
+        log = spark.read.schema(TOPIC_SCHEMA).parquet(topic)
+        early = write_table(src.read_messages(log, keep=("log_time",)).where(ahead), f"{out}/early")
+        write_table(early.agg(F.count("*").alias("early_records")), f"{out}/metrics")
+    messages = src.read_messages(read_file_topic(spark, topic), keep=("log_time",))
+    if max_ahead_s is not None:
+        messages = messages.where(~ahead)
+    counts = sliding_counts_stream(messages.drop("log_time"), watermark=lateness)
+    monitor.run_available(counts, table.merge, f"{out}/checkpoint")
+    return table.read(spark, SLIDING_SCHEMA)
 
 
 def chat_monitor_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +92,7 @@ def chat_monitor_restart(spark: SparkSession, folder: str) -> DataFrame:
     table = KeyedTable(f"{out}/counts", WINDOW_KEYS)
     if bounds[0] is None:
         return table.read(spark, SLIDING_SCHEMA)
-    middle = (bounds[0] + bounds[1] + 1) / 2
+    middle = (bounds[0] + bounds[1] + 1) // 2
     checkpoint = f"{out}/checkpoint"
     for lo, hi in ((bounds[0], middle), (middle, bounds[1] + 1)):
         stage_in_order(log, topic, "log_offset", 2, lo, hi)
@@ -95,21 +105,59 @@ def _report_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return ops.rank_report(table.read(spark, REPORT_SCHEMA))
 
 
+class LiveReport:
+    """The activity report as it is shown: merged at each trigger, emitted as ranked lines.
+
+    An emission holds the report times that the trigger changed; the last one, on
+    shutdown, holds the newest report time. Each is a folder below ``path``, named
+    by its batch, so a trigger that is replayed emits its lines once.
+    """
+
+    def __init__(self, table: KeyedTable, path: str):
+        self.table = table
+        self.path = path
+
+    def emit(self, spark: SparkSession, times: DataFrame, name: str) -> None:
+        current = self.table.read(spark, REPORT_SCHEMA).join(times, "report_time", "left_semi")
+        ops.report_lines(current).write.mode("overwrite").parquet(f"{self.path}/{name}")
+
+    def merge_and_emit(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.merge(batch, batch_id)
+        self.emit(batch.sparkSession, batch.select("report_time").distinct(), f"emission={batch_id:012d}")
+
+    def emit_last(self, spark: SparkSession) -> None:
+        newest = self.table.read(spark, REPORT_SCHEMA).agg(F.max("report_time").alias("report_time"))
+        self.emit(spark, newest, "emission=last")
+
+
 def start_report(spark: SparkSession, folder: str, every: str = "30 seconds") -> DataFrame:
     """Run the activity report as a live query, then stop it with a final emission.
 
-    The live query emits on a fixed 30-second grid; after its first emission it
-    is stopped, and the shutdown emission covers whatever had not been reported.
+    The live query emits ranked lines on a fixed 30-second grid. After its first
+    emission it is stopped, and the report is emitted once more, whether or not
+    records have arrived since.
     """
     out = work_dir(spark, "start_report")
     topic = _staged_log(spark, folder, out)
-    table = KeyedTable(f"{out}/report", REPORT_KEYS)
+    live = LiveReport(KeyedTable(f"{out}/report", REPORT_KEYS), f"{out}/emissions")
     stream = activity_counts_stream(src.read_messages(read_file_topic(spark, topic, None)))
     checkpoint = f"{out}/checkpoint"
-    live = monitor.start_report(stream, table.merge, checkpoint, every)
-    monitor.wait_for_batches(live, 1)
-    monitor.stop_report(live, stream, table.merge, checkpoint)
-    return _report_table(spark, table)
+    query = monitor.start_report(stream, live.merge_and_emit, checkpoint, every)
+    monitor.wait_for_batches(query, 1)
+    monitor.stop_report(query, stream, live.table.merge, checkpoint, lambda: live.emit_last(spark))
+    return _report_table(spark, live.table)
+
+
+def sender_bursts(spark: SparkSession, folder: str, multiple: float = 3.0) -> DataFrame:
+    """Flood signal: senders whose last minute is far above their ten-minute average.
+
+    Judged on the keyed activity table that the topic stream keeps current.
+    """
+    out = work_dir(spark, "sender_bursts")
+    table = KeyedTable(f"{out}/report", REPORT_KEYS)
+    stream = activity_counts_stream(src.read_messages(read_file_topic(spark, _staged_log(spark, folder, out))))
+    monitor.run_available(stream, table.merge, f"{out}/checkpoint")
+    return ops.sender_bursts(table.read(spark, REPORT_SCHEMA), multiple)
 
 
 def chat_activity_monitor(spark: SparkSession, folder: str, every: str = "30 seconds") -> DataFrame:
@@ -119,18 +167,19 @@ def chat_activity_monitor(spark: SparkSession, folder: str, every: str = "30 sec
     table, the other merges one- and ten-minute counts into a keyed table. The
     counting stream runs as a live report on a ``every`` processing-time
     trigger over the first half of the log; it is then stopped, and the shutdown
-    emission resumes from its checkpoint over the rest. The number of malformed
-    records is written as a metric.
+    emission resumes from its checkpoint over the rest. The numbers of malformed
+    records, and of messages whose time no timestamp can hold, are written as metrics.
     """
     out = work_dir(spark, "chat_activity_monitor")
     log = read_table(spark, folder, "chat_log")
     topic = f"{out}/topic"
     bounds = log.agg(F.min("log_offset"), F.max("log_offset")).first()
     table = KeyedTable(f"{out}/report", REPORT_KEYS)
+    live = LiveReport(table, f"{out}/emissions")
     checkpoint = f"{out}/checkpoint"
-    malformed = 0
+    malformed = unstamped = 0
     if bounds[0] is not None:
-        middle = (bounds[0] + bounds[1] + 1) / 2
+        middle = (bounds[0] + bounds[1] + 1) // 2
 
         def counting():
             return activity_counts_stream(src.read_messages(read_file_topic(spark, topic, None)))
@@ -143,14 +192,16 @@ def chat_activity_monitor(spark: SparkSession, folder: str, every: str = "30 sec
             q.awaitTermination()
 
         stage_in_order(log, topic, "log_offset", 2, bounds[0], middle)
-        live = monitor.start_report(counting(), table.merge, checkpoint, every)
-        monitor.wait_for_batches(live, 1)
+        query = monitor.start_report(counting(), live.merge_and_emit, checkpoint, every)
+        monitor.wait_for_batches(query, 1)
         quarantine()
         stage_in_order(log, topic, "log_offset", 2, middle, bounds[1] + 1)
-        monitor.stop_report(live, counting(), table.merge, checkpoint)
+        monitor.stop_report(query, counting(), table.merge, checkpoint, lambda: live.emit_last(spark))
         quarantine()
         malformed = spark.read.parquet(f"{out}/quarantine").count()
-    metrics = spark.createDataFrame([(int(malformed),)], "malformed_records bigint")
+        messages = src.read_messages(spark.read.schema(TOPIC_SCHEMA).parquet(topic))
+        unstamped = messages.where(~ops.stampable(F.col("epoch_s"))).count()
+    metrics = spark.createDataFrame([(malformed, unstamped)], "malformed_records bigint, unstamped_records bigint")
     write_table(metrics, f"{out}/metrics")
     report = write_table(_report_table(spark, table), f"{out}/report_ranked")
     write_table(ops.report_lines(report), f"{out}/report_lines")
@@ -173,7 +224,7 @@ def chat_ingest(spark: SparkSession, folder: str) -> DataFrame:
     sink = f"{out}/records"
     bounds = updates.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
     if bounds[0] is not None:
-        middle = (bounds[0] + bounds[1] + 1) / 2
+        middle = (bounds[0] + bounds[1] + 1) // 2
         for lo, hi in ((bounds[0], middle), (middle, bounds[1] + 1)):
             stage_in_order(updates, staged, "received_at", 2, lo, hi)
             stream = read_file_topic(spark, staged, 1, SCHEMAS["chat_updates"])

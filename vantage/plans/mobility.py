@@ -141,12 +141,13 @@ def bike_zone_report(spark: SparkSession, folder: str) -> DataFrame:
     stations = write_table(_stations(spark, folder), f"{out}/station_activity")
     zones = _zones(spark, folder)
     totals = zo.zone_totals(zo.assign_zones(stations, zones))
-    activity = write_table(zo.zone_activity(read_table(spark, folder, "zones"), totals, True),
-                           f"{out}/zone_activity")
+    totals = write_table(totals, f"{out}/zone_totals")
+    shapes = read_table(spark, folder, "zones")
+    activity = write_table(zo.zone_activity(shapes, totals), f"{out}/zone_activity")
     write_table(zo.zone_classes(activity), f"{out}/zone_classes")
     ranked = write_table(zo.rank_zones(activity), f"{out}/rank_zones")
     write_table(mob.top_stations(stations), f"{out}/top_stations")
     write_table(zo.network_summary(ranked, stations), f"{out}/network_summary")
-    write_lines(zo.zone_features(activity).select("feature"), f"{out}/zone_features")
+    write_lines(zo.zone_features(zo.zone_activity(shapes, totals, True)).select("feature"), f"{out}/zone_features")
     write_lines(mob.station_features(stations).select("feature"), f"{out}/station_features")
     return ranked

@@ -32,7 +32,7 @@ WIDTH = 100              # bytes of a string that may occur once only
 ANCHOR = 32              # bytes; long enough that unrelated text does not share it
 PIECE = 1 << 18          # bytes whose anchors are found together
 TEXTS = 2048             # documents whose equal stretches are sent once
-BUCKET = 1 << 22         # bytes of corpus for each bucket of stretches
+BUCKET = 1 << 21         # bytes of corpus for each bucket of stretches
 MAX_BITS = 1 << 31       # of the bit set of repeated anchors
 RANGES = 64              # of anchors, each counted by one task
 LOW = np.uint64(0xFFFFFFFF)
@@ -261,8 +261,10 @@ def repeated_spans(docs: DataFrame, n_bytes: int) -> DataFrame:
                 _, first = np.unique(kinds, return_index=True)
                 later = np.ones(len(order), bool)
                 later[order[first]] = False
+                # Those already removed may go to any bucket: a passage on many pages fills none.
+                bucket = np.where(later, mixed((start + at).astype(np.uint64)), anchor) % np.uint64(buckets)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((anchor % np.uint64(buckets)).astype(np.int32)), pa.array(id_[owner]),
+                    [pa.array(bucket.astype(np.int32)), pa.array(id_[owner]),
                      pa.array(twin[owner]), pa.array(start - bounds[owner]), pa.array(strings + WIDTH - 1),
                      pa.compute.if_else(pa.array(later), pa.scalar(None, pa.binary()), texts)],
                     ["bucket", *SPAN_NAMES, "bytes"])

@@ -31,8 +31,7 @@ def _sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def _persisted_sides(spark: SparkSession, out: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the split once, partitioned by side, and read both sides back."""
-    split = write_table(rc.split_ratings(read_table(spark, folder, "ratings")).repartition("side"),
-                        f"{out}/split")
+    split = write_table(rc.split_ratings(read_table(spark, folder, "ratings")), f"{out}/split", "side")
     return (split.where(F.col("side") == "train").drop("side"),
             split.where(F.col("side") == "test").drop("side"))
 
@@ -99,12 +98,12 @@ def neighbor_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_user_knn(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _sides(spark, folder)
+    train, test = _persisted_sides(spark, work_dir(spark, "predict_user_knn"), folder)
     return rc.predict_user_knn(_neighbor_rows(train, test))
 
 
 def knn_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _sides(spark, folder)
+    train, test = _persisted_sides(spark, work_dir(spark, "knn_rmse"), folder)
     return rc.rmse(rc.predict_user_knn(_neighbor_rows(train, test)))
 
 
@@ -118,39 +117,38 @@ def als_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Factors of the default model; the fitted model is saved alongside."""
     out = work_dir(spark, "als_factors")
     model = fz.fit_als(_sides(spark, folder)[0])
-    model.write().save(f"{out}/model")
+    model.save(f"{out}/model")
     return write_table(fz.als_factors(model), f"{out}/factors")
 
 
-def _fingerprint(spark: SparkSession, folder: str) -> str:
-    """Identity of the ratings input files and the search settings."""
-    text = files_signature(spark, table_path(folder, "ratings")) + json.dumps(
-        TUNE_GRID, sort_keys=True, default=list)
+def _fingerprint(spark: SparkSession, folder: str, grid: dict) -> str:
+    """Identity of the ratings input files and of every setting that the scores depend on."""
+    settings = {**grid, "max_iter": fz.MAX_ITER, "split_seed": rc.SPLIT_SEED, "train_percent": rc.TRAIN_PERCENT}
+    text = files_signature(spark, table_path(folder, "ratings")) + json.dumps(settings, sort_keys=True, default=list)
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-def _tuning(spark: SparkSession, folder: str, train: DataFrame) -> DataFrame:
+def _tuning(spark: SparkSession, folder: str, train: DataFrame, grid: dict) -> DataFrame:
     """The grid-search score table, searched once per input and then reused.
 
     Each search writes its scores to a fresh folder; a folder counts once its
     write has committed, so concurrent or failed runs never leave a partial
     table behind for others to read.
     """
-    saved = f"{checkpoint_root(spark)}/vantage/models/als-tuning-{_fingerprint(spark, folder)}"
+    saved = f"{checkpoint_root(spark)}/vantage/models/als-tuning-{_fingerprint(spark, folder, grid)}"
     for name in list_dirs(spark, saved):
         if path_exists(spark, f"{saved}/{name}/_SUCCESS"):
             return spark.read.parquet(f"{saved}/{name}")
-    _, table = fz.tune_als(train, TUNE_GRID["ranks"], TUNE_GRID["regs"], TUNE_GRID["folds"],
-                           TUNE_GRID["seed"], parallelism=8)
+    _, table = fz.tune_als(train, grid["ranks"], grid["regs"], grid["folds"], grid["seed"], parallelism=8)
     return write_table(table.coalesce(1), f"{saved}/scores-{uuid.uuid4().hex[:12]}")
 
 
-def tune_als(spark: SparkSession, folder: str) -> DataFrame:
+def tune_als(spark: SparkSession, folder: str, grid: dict = TUNE_GRID) -> DataFrame:
     """Cross-validated rank × regularisation grid; one row per setting.
 
     The winning rank and regularisation are also written as their own table.
     """
-    scores = _tuning(spark, folder, _sides(spark, folder)[0])
+    scores = _tuning(spark, folder, _sides(spark, folder)[0], grid)
     write_table(scores.where("is_best"), f"{work_dir(spark, 'tune_als')}/winning_setting")
     return scores
 
@@ -161,18 +159,18 @@ def _best(scores: DataFrame) -> tuple[int, float]:
 
 
 def _tuned_predictions(spark: SparkSession, folder: str, out: str, train: DataFrame,
-                       test: DataFrame) -> DataFrame:
-    rank, reg = _best(_tuning(spark, folder, train))
+                       test: DataFrame, grid: dict) -> DataFrame:
+    rank, reg = _best(_tuning(spark, folder, train, grid))
     model = fz.fit_als(train, rank=rank, reg=reg)
-    model.write().save(f"{out}/tuned_model")
+    model.save(f"{out}/tuned_model")
     return fz.predict_als(model, test)
 
 
-def als_tuned_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def als_tuned_predictions(spark: SparkSession, folder: str, grid: dict = TUNE_GRID) -> DataFrame:
     """The best grid setting refitted on all of train, scored on test."""
     out = work_dir(spark, "als_tuned")
     train, test = _sides(spark, folder)
-    return write_table(_tuned_predictions(spark, folder, out, train, test), f"{out}/predictions")
+    return write_table(_tuned_predictions(spark, folder, out, train, test, grid), f"{out}/predictions")
 
 
 def _compare(base: DataFrame, knn: DataFrame, als: DataFrame) -> DataFrame:
@@ -184,16 +182,16 @@ def _compare(base: DataFrame, knn: DataFrame, als: DataFrame) -> DataFrame:
                        rc.improvement_pct(b, F.col("rmse")).alias("improvement_pct"))
 
 
-def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+def compare_models(spark: SparkSession, folder: str, grid: dict = TUNE_GRID) -> DataFrame:
     out = work_dir(spark, "compare_models")
     train, test = _persisted_sides(spark, out, folder)
     base = rc.rmse(rc.predict_baseline(test, train))
     knn = rc.rmse(rc.predict_user_knn(_neighbor_rows(train, test)))
-    als = rc.rmse(write_table(_tuned_predictions(spark, folder, out, train, test), f"{out}/als"))
+    als = rc.rmse(write_table(_tuned_predictions(spark, folder, out, train, test, grid), f"{out}/als"))
     return write_table(_compare(base, knn, als), f"{out}/comparison")
 
 
-def rating_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def rating_model_comparison(spark: SparkSession, folder: str, grid: dict = TUNE_GRID) -> DataFrame:
     """End-to-end comparison of the mean, neighbour and tuned factorisation models.
 
     Persists both sides, writes the similarity edges and top neighbours, runs
@@ -206,7 +204,7 @@ def rating_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     neighbors = write_table(rc.top_neighbors(edges), f"{out}/top_neighbors")
     base = rc.rmse(rc.predict_baseline(test, train))
     knn = rc.rmse(rc.predict_user_knn(rc.neighbor_ratings(test, neighbors, train)))
-    scores = _tuning(spark, folder, train)
+    scores = _tuning(spark, folder, train, grid)
     write_table(scores.where("is_best"), f"{out}/winning_setting")
-    als = rc.rmse(write_table(_tuned_predictions(spark, folder, out, train, test), f"{out}/als"))
+    als = rc.rmse(write_table(_tuned_predictions(spark, folder, out, train, test, grid), f"{out}/als"))
     return write_table(_compare(base, knn, als), f"{out}/comparison")

@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet at a new ``path`` and return the written table."""
-    df.write.parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as parquet at a new ``path`` and return the written table.
+
+    With ``partition_by`` the rows of each value lie in a folder of their own; the
+    tasks write where their rows are, without a shuffle.
+    """
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.parquet(path)
 
 

@@ -6,10 +6,12 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from tests.oracle import rows_of_spark
 from vantage.operators import catalog as cat
 from vantage.operators import chat as ops
-from vantage.sources import files
+from vantage.sources import files, places
 from vantage.sources.zones import read_zones
 
 
@@ -72,3 +74,30 @@ def test_report_lines(spark):
     lines = {(r.window, r.line_no): (r.stamp, r.line) for r in ops.report_lines(report).collect()}
     assert lines == {("1 minute", 1): ("06:00:30", "ann, 2"), ("10 minutes", 1): ("06:00:30", "ann, 3"),
                      ("10 minutes", 2): ("06:00:30", "bob, 1")}
+
+
+def test_place_files_become_numbered_lines(spark, odd, tmp_path):
+    table = spark.read.parquet(f"{odd}/place_lines.parquet").orderBy("line_no").collect()
+    lines = [r.line for r in table]
+    half = len(lines) // 2
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines[:half]).encode() + b"\r\n")
+    (tmp_path / "b.csv").write_bytes("\n".join(lines[half:]).encode() + b"\n")
+    read = files.read_place_lines(spark, str(tmp_path))
+    assert [(r.line_no, r.line) for r in read.orderBy("line_no").collect()] == list(enumerate(lines, 1))
+    assert places.read_places(read).count() == places.read_places(spark.read.parquet(f"{odd}/place_lines.parquet")).count()
+
+
+@pytest.mark.parametrize("name,accepted", [
+    (None, True), ("urn:ogc:def:crs:OGC:1.3:CRS84", True), ("EPSG:4326", True), ("urn:ogc:def:crs:EPSG::4326", True),
+    ("EPSG:3857", False), ("WGS 84 / UTM zone 18N", False)])
+def test_other_coordinate_references_are_refused(spark, tmp_path, name, accepted):
+    shape = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
+    crs = {"crs": {"type": "name", "properties": {"name": name}}} if name else {}
+    (tmp_path / "z.geojson").write_text(json.dumps({"type": "FeatureCollection", **crs, "features": [
+        {"type": "Feature", "properties": {"objectid": 1}, "geometry": shape}]}))
+    zones = files.read_geojson_zones(spark, str(tmp_path / "z.geojson"))
+    if accepted:
+        assert zones.count() == 1
+    else:
+        with pytest.raises(Exception, match="WGS84 degrees"):
+            zones.collect()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +129,15 @@ def test_net_flow_and_hourly_profile_by_hand(spark):
     profile = {(r.objectid, r.hour, r.user_type): r.trips
                for r in zo.zone_hourly_profile(trips, read_zones(zones_raw)).collect()}
     assert profile == {(1, 23, "subscriber"): 2}
+
+
+def test_report_side_outputs_equal_their_queries(spark, sf0001):
+    mobility.bike_zone_report(spark, sf0001)
+    newest = max(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/vantage/bike_zone_report-*"), key=os.path.getmtime)
+    for name in ("station_activity", "zone_activity", "zone_classes", "top_stations", "network_summary"):
+        query, table = getattr(mobility, name)(spark, sf0001), spark.read.parquet(f"{newest}/{name}")
+        assert table.columns == query.columns
+        assert sorted(map(repr, table.collect())) == sorted(map(repr, query.collect())), name
+    for name in ("zone_features", "station_features"):
+        lines = sorted(r.value for r in spark.read.text(f"{newest}/{name}").collect())
+        assert lines == sorted(r.feature for r in getattr(mobility, name)(spark, sf0001).collect()), name

@@ -57,11 +57,6 @@ def chord_for_km(km: float) -> float:
     return 2.0 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2.0)
 
 
-def km_for_chord(chord: float) -> float:
-    """Great-circle distance in km for a straight-line unit-sphere distance."""
-    return 2.0 * EARTH_RADIUS_KM * math.asin(min(chord / 2.0, 1.0))
-
-
 def _ring_sql(ring: str, px: str, py: str) -> tuple[str, str]:
     """SQL for (crossings parity, on boundary) of a point against one ring.
 

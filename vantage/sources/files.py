@@ -5,6 +5,7 @@
 * GeoJSON FeatureCollection files of zone shapes: one row per feature, with
   its properties as columns and its geometry kept as GeoJSON text, the layout
   :func:`vantage.sources.zones.read_zones` reads.
+* Plain text of the place registry, one place a line.
 """
 
 from __future__ import annotations
@@ -12,6 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from vantage.operators.ranking import spread_row_number
+
+# Upper-case names of a WGS84 reference in a GeoJSON file, as a pattern.
+WGS84 = r"CRS84$|(^|:)4326$|^WGS ?84$"
+
 # Column names of a bike-share month CSV and the trip columns they become.
 TRIP_CSV_COLUMNS = {
     "starttime": "start_time", "stoptime": "stop_time",
@@ -44,18 +50,36 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items() if src in df.columns])
 
 
+def read_place_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of place-registry text files as (line_no, line), numbered from 1 in file order.
+
+    Files follow each other by name. A line's number is the count of lines before
+    it, which each task adds to its own, so no file goes through one task for it.
+    Line ends may be LF or CRLF; the text is UTF-8.
+    """
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.lit(0).alias("_all"), F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at"))
+    numbered = spread_row_number(lines, ["_all"], [F.col("_file"), F.col("_block"), F.col("_at")], "line_no")
+    return numbered.select(F.col("line_no").cast("bigint"), "line")
+
+
 def read_geojson_zones(spark: SparkSession, path: str, id_property: str = "objectid") -> DataFrame:
     """Zone features of GeoJSON FeatureCollection files as zone rows.
 
     Each feature becomes one row: its properties as string columns (the id
     property cast to bigint) and ``geometry`` as GeoJSON text. A multi-line
     collection file is parsed by one task per file, so the features are spread
-    over the cluster afterwards.
+    over the cluster afterwards. Coordinates must be WGS84 degrees, as they are
+    without a declared reference; reading a file that declares another one fails.
     """
     raw = spark.read.option("multiLine", True).schema(
-        "type string, features array<struct<type: string, properties: map<string, string>, "
-        "geometry: string>>").json(path)
-    features = raw.select(F.explode("features").alias("f"))
+        "type string, crs struct<properties: struct<name: string>>, "
+        "features array<struct<type: string, properties: map<string, string>, geometry: string>>").json(path)
+    reference = F.col("crs.properties.name")
+    refused = F.raise_error(F.concat(F.lit("zone shapes must be in WGS84 degrees, not in "), reference))
+    features = raw.select(F.explode(F.when(reference.isNotNull() & ~F.upper(reference).rlike(WGS84), refused)
+                                    .otherwise(F.col("features"))).alias("f"))
     return features.select(
         F.col("f.properties").getItem(id_property).cast("bigint").alias("objectid"),
         F.col("f.properties").getItem("zone").alias("zone"),

@@ -9,6 +9,7 @@ its result in a keyed table merged from each micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vantage.operators import chat as ops
 from vantage.session import path_exists, work_dir
@@ -130,6 +131,28 @@ class LiveReport:
         self.emit(spark, newest, "emission=last")
 
 
+def monitor_topic(topic: DataFrame, out: str, every: str = "30 seconds") -> tuple[StreamingQuery, LiveReport]:
+    """Start the live activity report on any topic stream, a Kafka topic or a folder of files.
+
+    The keyed table, the emissions and the checkpoint lie below ``out``; started
+    again with the same folder, the report goes on where it stopped.
+    """
+    live = LiveReport(KeyedTable(f"{out}/report", REPORT_KEYS), f"{out}/emissions")
+    counts = activity_counts_stream(src.read_messages(topic))
+    return monitor.start_report(counts, live.merge_and_emit, f"{out}/checkpoint", every), live
+
+
+def stop_monitor(query: StreamingQuery, live: LiveReport, topic: DataFrame, out: str) -> None:
+    """Stop a live report: merge what has arrived since and emit the report a last time."""
+    monitor.stop_report(query, activity_counts_stream(src.read_messages(topic)), live.table.merge,
+                        f"{out}/checkpoint", lambda: live.emit_last(topic.sparkSession))
+
+
+def message_records(updates: DataFrame, channels: DataFrame) -> DataFrame:
+    """The topic records of a stream (or table) of raw updates from subscribed channels, for any sink."""
+    return src.publish_records(src.filter_channels(src.normalize_messages(updates), channels))
+
+
 def start_report(spark: SparkSession, folder: str, every: str = "30 seconds") -> DataFrame:
     """Run the activity report as a live query, then stop it with a final emission.
 
@@ -138,13 +161,10 @@ def start_report(spark: SparkSession, folder: str, every: str = "30 seconds") ->
     records have arrived since.
     """
     out = work_dir(spark, "start_report")
-    topic = _staged_log(spark, folder, out)
-    live = LiveReport(KeyedTable(f"{out}/report", REPORT_KEYS), f"{out}/emissions")
-    stream = activity_counts_stream(src.read_messages(read_file_topic(spark, topic, None)))
-    checkpoint = f"{out}/checkpoint"
-    query = monitor.start_report(stream, live.merge_and_emit, checkpoint, every)
+    topic = read_file_topic(spark, _staged_log(spark, folder, out), None)
+    query, live = monitor_topic(topic, out, every)
     monitor.wait_for_batches(query, 1)
-    monitor.stop_report(query, stream, live.table.merge, checkpoint, lambda: live.emit_last(spark))
+    stop_monitor(query, live, topic, out)
     return _report_table(spark, live.table)
 
 
@@ -175,15 +195,10 @@ def chat_activity_monitor(spark: SparkSession, folder: str, every: str = "30 sec
     topic = f"{out}/topic"
     bounds = log.agg(F.min("log_offset"), F.max("log_offset")).first()
     table = KeyedTable(f"{out}/report", REPORT_KEYS)
-    live = LiveReport(table, f"{out}/emissions")
-    checkpoint = f"{out}/checkpoint"
     malformed = unstamped = 0
     if bounds[0] is not None:
         middle = (bounds[0] + bounds[1] + 1) // 2
 
-        def counting():
-            return activity_counts_stream(src.read_messages(read_file_topic(spark, topic, None)))
-
         def quarantine():
             q = (src.malformed_messages(read_file_topic(spark, topic, None)).writeStream.format("parquet")
                  .option("path", f"{out}/quarantine")
@@ -192,11 +207,11 @@ def chat_activity_monitor(spark: SparkSession, folder: str, every: str = "30 sec
             q.awaitTermination()
 
         stage_in_order(log, topic, "log_offset", 2, bounds[0], middle)
-        query = monitor.start_report(counting(), live.merge_and_emit, checkpoint, every)
+        query, live = monitor_topic(read_file_topic(spark, topic, None), out, every)
         monitor.wait_for_batches(query, 1)
         quarantine()
         stage_in_order(log, topic, "log_offset", 2, middle, bounds[1] + 1)
-        monitor.stop_report(query, counting(), table.merge, checkpoint, lambda: live.emit_last(spark))
+        stop_monitor(query, live, read_file_topic(spark, topic, None), out)
         quarantine()
         malformed = spark.read.parquet(f"{out}/quarantine").count()
         messages = src.read_messages(spark.read.schema(TOPIC_SCHEMA).parquet(topic))
@@ -228,8 +243,7 @@ def chat_ingest(spark: SparkSession, folder: str) -> DataFrame:
         for lo, hi in ((bounds[0], middle), (middle, bounds[1] + 1)):
             stage_in_order(updates, staged, "received_at", 2, lo, hi)
             stream = read_file_topic(spark, staged, 1, SCHEMAS["chat_updates"])
-            records = src.publish_records(src.filter_channels(src.normalize_messages(stream), channels))
-            q = (records.writeStream.format("parquet").option("path", sink)
+            q = (message_records(stream, channels).writeStream.format("parquet").option("path", sink)
                  .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
             q.awaitTermination()
     schema = "username string, channel_id bigint, message_id bigint, text string, timestamp bigint"

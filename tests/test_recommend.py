@@ -155,3 +155,28 @@ def test_split_is_written_by_many_tasks(spark, sf0001, tmp_path):
     spread = recommend.rc.split_ratings(spark.read.parquet(f"{sf0001}/ratings.parquet").repartition(4))
     write_table(spread, str(tmp_path / "split"), "side")
     assert all(len(list((tmp_path / "split" / f"side={s}").glob("*.parquet"))) == 4 for s in ("train", "test"))
+
+
+def test_item_neighbours_by_brute_force(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(u), int(m), float(rng.integers(1, 11)) / 2) for u in range(30) for m in range(14) if rng.random() < 0.5]
+    rows += rows[:5]  # repeated rows count again
+    side = [i % 5 == 0 for i in range(len(rows))]
+    train, test = ([r for r, t in zip(rows, side) if t == want] for want in (False, True))
+    sims: dict[int, list[tuple[float, int]]] = {}
+    for a in range(14):
+        for b in range(14):
+            pairs = [(x[2], y[2]) for x in train for y in train if x[0] == y[0] and x[1] == a and y[1] == b]
+            if a != b and len(pairs) >= 2:
+                xy, xx, yy = (sum(p[i] * p[j] for p in pairs) for i, j in ((0, 1), (0, 0), (1, 1)))
+                sims.setdefault(a, []).append((xy / math.sqrt(xx) / math.sqrt(yy) * len(pairs) / (len(pairs) + 10), b))
+    expected = {}
+    for u, m, r in set(test):
+        near = sorted(sims.get(m, []), key=lambda s: (-round(s[0], 9), s[1]))[:5]
+        used = [(s, t[2]) for s, b in near for t in train if t[0] == u and t[1] == b]
+        if used:
+            expected[u, m, r] = sum(s * x for s, x in used) / sum(s for s, _ in used)
+    schema = "user_id bigint, movie_id bigint, rating double"
+    got = rc.predict_item_knn(spark.createDataFrame(sorted(set(test)), schema), spark.createDataFrame(train, schema), k=5)
+    found = {(r.user_id, r.movie_id, r.rating): r.prediction for r in got.collect()}
+    assert found == pytest.approx(expected) and len(expected) > 20

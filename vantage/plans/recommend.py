@@ -107,6 +107,21 @@ def knn_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return rc.rmse(rc.predict_user_knn(_neighbor_rows(train, test)))
 
 
+def item_knn_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Test ratings predicted from the same user's ratings of similar movies.
+
+    The error and the number of scored rows are written beside those of the
+    user-neighbour model, to compare the two.
+    """
+    out = work_dir(spark, "item_knn_predictions")
+    train, test = _persisted_sides(spark, out, folder)
+    predictions = write_table(rc.predict_item_knn(test, train), f"{out}/predictions")
+    users = rc.rmse(rc.predict_user_knn(_neighbor_rows(train, test)))
+    write_table(rc.rmse(predictions).select(F.lit("item_knn").alias("model"), "*")
+                .unionByName(users.select(F.lit("user_knn").alias("model"), "*")), f"{out}/errors")
+    return predictions
+
+
 def als_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Default factorisation model fitted on train, scored on test."""
     train, test = _sides(spark, folder)

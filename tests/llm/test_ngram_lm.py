@@ -52,14 +52,24 @@ def test_filter_gives_counts_back(spark):
     assert abs(pairs[1] - 81) <= 20 and pairs[3] == 0
 
 
-def test_least_count_keeps_the_size(spark):
-    docs = spark.createDataFrame([("common pair " * 500 + " ".join(f"w{i}" for i in range(3000)),)], "text string")
-    held = lm.fit_filter(docs, 4001, max_bytes=400)
-    assert held.least > 1 and len(held.bits) <= 408
+def test_pieces_hold_every_count(spark, monkeypatch):
+    monkeypatch.setattr(lm, "SEGMENT_TOKENS", 100)
+    rare = " ".join(f"w{i}" for i in range(3000))
+    rows = [(1, "common pair " * 500 + rare), (2, "w5 w6 common pair"), (2, "w5 w6 common pair"), (2, "other w7"),
+            (None, "w8 w9"), (None, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts, n_tokens = lm.count_words(docs), sum(len(plain_tokens(t)) for _, t in rows)
+    whole, cut = lm.fit_filter(docs, n_tokens), lm.fit_filter(docs, n_tokens, max_bytes=400)
+    pieces = list(cut.pieces())
+    assert whole.n_pieces == 1 and len(pieces) == cut.n_pieces > 5 and all(len(p.bits) <= 400 for p in pieces)
     import pyarrow as pa
 
-    tokens, _ = lm.tokens_of(pa.array(["common"]))
-    assert held.counts(lm.mixed(tokens))[0] > 300
+    tokens, bounds = lm.tokens_of(pa.array([rare]))
+    assert np.all(cut.counts(lm.mixed(tokens)) >= 1) and np.all(cut.counts(lm.pair_keys(tokens, bounds))[1:] >= 1)
+    assert cut.counts(lm.mixed(lm.tokens_of(pa.array(["common"]))[0]))[0] > 300
+    expected, got = (sorted(map(str, ((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 9), round(r.score, 9))
+                                      for r in lm.score_texts(docs, counts, held).collect()))) for held in (whole, cut))
+    assert len(got) == len(rows) and got == expected
 
 
 def test_packed_counts_come_back():

@@ -7,9 +7,10 @@ positive can only add a level, and rarely more than one. The filter takes about
 a byte per training token instead of the n-grams themselves, so it is sent to
 every worker, and texts are scored where they lie.
 
-Its size is fixed beforehand and proven. At most ``tokens / t`` n-grams of one
-order occur ``t`` times, so with ``t`` = 1 for every corpus whose filter fits
-``max_bytes``, and the smallest ``t`` that fits beyond, the load stays the same.
+It grows with the corpus and holds every n-gram. Workers hold at most ``max_bytes``
+of it at a time: a larger filter is sent in pieces, each for a range of n-gram
+hashes, one after the other. What the pieces know of a text is put together before
+the text is scored, so the scores do not depend on their number.
 
 A plain unigram score beside it uses exact counts. The most frequent words are
 sent to the workers as a table of at most ``TABLE_WORDS`` entries; the few other
@@ -82,24 +83,25 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 @dataclass
-class CountFilter:
-    """Quantised n-gram counts: segments of bits, each holding one range of n-gram hashes."""
+class FilterPiece:
+    """Quantised counts of the n-grams in one range of hashes, in segments of bits."""
 
     bits: np.ndarray
     shift: int       # an n-gram's segment is its hash shifted right so far
     size: int        # bits in a segment
-    least: int       # counts below this are not held
+    first: int       # number of the first segment
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Estimated counts, by probing level after level; 0 for an n-gram that is not held.
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Levels of the counts, by probing one after the other; 0 for an n-gram that is not held here.
 
         Equal keys are probed once: the frequent ones, which have many levels, repeat most.
         """
         keys, back = np.unique(keys, return_inverse=True)
-        levels = np.zeros(len(keys), np.int64)
-        active = np.arange(len(keys))
+        levels = np.zeros(len(keys), np.uint8)
         start = (keys >> np.uint64(self.shift)).astype(np.int64) * self.size if self.shift < 64 \
             else np.zeros(len(keys), np.int64)
+        start -= self.first * self.size
+        active = np.flatnonzero((start >= 0) & (start < 8 * len(self.bits)))
         level = 0
         while len(active):
             level += 1
@@ -109,7 +111,36 @@ class CountFilter:
                 there = self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0
                 active, hashes = active[there], hashes[there]
             levels[active] = level
-        return np.where(levels > 0, self.least * middle_count(levels), 0.0)[back]
+        return levels[back]
+
+
+@dataclass
+class CountFilter:
+    """Quantised n-gram counts: a table of segments, and how many of them make a piece."""
+
+    segments: DataFrame
+    shift: int
+    size: int
+    number: int      # of segments
+    at_once: int     # segments in a piece
+
+    @property
+    def n_pieces(self) -> int:
+        return -(-self.number // self.at_once)
+
+    def pieces(self) -> Iterator[FilterPiece]:
+        """The pieces by range of hashes, each read when it is asked for."""
+        for first in range(0, self.number, self.at_once):
+            end = min(first + self.at_once, self.number)
+            bits = np.zeros((end - first) * self.size // 8, np.uint8)
+            for row in self.segments.where(F.col("segment").between(first, end - 1)).toLocalIterator():
+                at = (row.segment - first) * self.size // 8
+                bits[at:at + self.size // 8] = np.frombuffer(row.block, np.uint8)
+            yield FilterPiece(bits, self.shift, self.size, first)
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """Estimated counts; 0 for an n-gram that is not held."""
+        return middle_count(sum(piece.levels(keys) for piece in self.pieces()))
 
 
 def level_hashes(keys: np.ndarray, level: int) -> np.ndarray:
@@ -129,20 +160,21 @@ def count_levels(counts: np.ndarray) -> np.ndarray:
 
 
 def middle_count(levels: np.ndarray) -> np.ndarray:
-    """The mean of the whole counts that share a level."""
-    low = np.ceil(2.0 ** ((levels - 1) / STEPS) - 1e-9)
-    return (low + np.maximum(low, np.ceil(2.0 ** (levels / STEPS) - 1e-9) - 1)) / 2
+    """The mean of the whole counts that share a level; 0 for level 0."""
+    level = np.arange(256)
+    low = np.ceil(2.0 ** ((level - 1) / STEPS) - 1e-9)
+    middle = (low + np.maximum(low, np.ceil(2.0 ** (level / STEPS) - 1e-9) - 1)) / 2
+    return np.where(level > 0, middle, 0.0)[levels]
 
 
 def fit_filter(docs: DataFrame, n_tokens: int, text_col: str = "text", max_bytes: int = MAX_BYTES) -> CountFilter:
     """Hold the counts of all words and adjacent word pairs of ``docs``, which has ``n_tokens`` tokens.
 
     Tasks add up their own n-grams first and send them as packed blocks, one for each range of
-    hashes. A range's counts meet in one task, which returns that segment of the filter.
+    hashes. A range's counts meet in one task, which writes that segment of the filter.
     """
     power = max(0, int(np.ceil(np.log2(max(1, n_tokens) / SEGMENT_TOKENS))))
-    least = max(1, -(-n_tokens * BITS_PER_TOKEN // (8 * max_bytes)))
-    size = max(64, -(-n_tokens * BITS_PER_TOKEN // (least << power)) + 7 & ~7)
+    size = max(64, -(-n_tokens * BITS_PER_TOKEN // (1 << power)) + 7 & ~7)
     shift = 64 - power
 
     def ngrams(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -159,8 +191,7 @@ def fit_filter(docs: DataFrame, n_tokens: int, text_col: str = "text", max_bytes
     def hold(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [unpacked(b.as_py()) for batch in blocks for b in batch.column("block")]
         keys, counts = added_up(*map(list, zip(*parts)))
-        keys, counts = keys[counts >= least], counts[counts >= least]
-        levels = count_levels(counts / least)
+        levels = count_levels(counts)
         bits = np.zeros(size, bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
             hashes = level_hashes(keys[levels >= level], level)
@@ -171,11 +202,9 @@ def fit_filter(docs: DataFrame, n_tokens: int, text_col: str = "text", max_bytes
 
     schema = pa.schema([("segment", pa.int32()), ("block", pa.binary())])
     fields = "segment int, block binary"
-    segments = docs.select(text_col).mapInArrow(count, fields).groupBy("segment").applyInArrow(hold, fields)
-    bits = np.zeros((1 << power) * size // 8, np.uint8)
-    for row in segments.toLocalIterator():  # one segment at a time; together they have the size set beforehand
-        bits[row.segment * size // 8:(row.segment + 1) * size // 8] = np.frombuffer(row.block, np.uint8)
-    return CountFilter(bits, shift, size, least)
+    path = f"{work_dir(docs.sparkSession, 'ngram-filter')}/segments"
+    docs.select(text_col).mapInArrow(count, fields).groupBy("segment").applyInArrow(hold, fields).write.parquet(path)
+    return CountFilter(docs.sparkSession.read.parquet(path), shift, size, 1 << power, max(1, max_bytes * 8 // size))
 
 
 def pair_keys(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -227,6 +256,71 @@ def frequent_words(counts: DataFrame, most: int = TABLE_WORDS) -> tuple[WordTabl
     return table, kept == sum(n for _, n in sizes)
 
 
+def ngram_levels(piece: FilterPiece, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Two rows: the level of each token, and of each token with the one before it."""
+    return np.stack([piece.levels(mixed(tokens)), piece.levels(pair_keys(tokens, bounds))])
+
+
+def pair_scores(levels: np.ndarray, bounds: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Each text's log10 probability under the word-pair model, from the levels of its n-grams."""
+    single, pairs = middle_count(levels)
+    before = np.empty_like(single)
+    before[1:] = single[:-1]
+    before[bounds[:-1]] = single[bounds[1:] - 1]  # the end token, which also ends the text
+    pairs = np.minimum(pairs, np.minimum(single, before))
+    alone = (single + 1) / vocabulary
+    return np.add.reduceat(np.log10((pairs + PAIR_WEIGHT * alone) / (before + PAIR_WEIGHT)), bounds[:-1])
+
+
+def scores_by_pieces(texts: DataFrame, held: CountFilter, vocabulary: int) -> DataFrame:
+    """(id, twin, score) for each different (id, twin, text), looking n-grams up in one piece at a time.
+
+    A piece leaves for each text a bit for every n-gram it holds, and their levels.
+    """
+    spark = texts.sparkSession
+    folder = work_dir(spark, "ngram-levels")
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def finder(model):
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, TEXTS):
+                    part = batch.slice(start, TEXTS)
+                    tokens, bounds = tokens_of(part.column(2))
+                    levels = ngram_levels(model.value, tokens, bounds)
+                    found = []
+                    for a, b in zip(bounds, bounds[1:]):
+                        own = levels[:, a:b].ravel()
+                        found.append(np.packbits(own > 0).tobytes() + own[own > 0].tobytes())
+                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(
+                        (b - a for a, b in zip(bounds, bounds[1:])), pa.int64()), pa.array(found, pa.binary())],
+                        ["id", "twin", "size", "found"])
+        return find
+
+    for number, piece in enumerate(held.pieces()):
+        model = spark.sparkContext.broadcast(piece)
+        texts.select("id", "twin", "text").mapInArrow(finder(model), f"id {kind}, twin long, size long, found binary") \
+            .write.parquet(f"{folder}/piece={number}")
+        model.destroy()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = []
+            for size, found in zip(batch.column(2).to_pylist(), batch.column(3)):
+                levels = np.zeros(2 * size, np.uint8)
+                for block in found:
+                    raw = np.frombuffer(block.as_py(), np.uint8)
+                    cut = -(-2 * size // 8)
+                    levels[np.unpackbits(raw[:cut], count=2 * size) > 0] = raw[cut:]
+                scores.append(pair_scores(levels.reshape(2, size), np.array([0, size]), vocabulary)[0])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.float64())],
+                                             ["id", "twin", "score"])
+
+    # Repeated rows leave the same bytes, which count once.
+    return spark.read.parquet(folder).groupBy("id", "twin", "size").agg(F.collect_set("found").alias("found")) \
+        .mapInArrow(score, f"id {kind}, twin long, score double")
+
+
 def score_texts(docs: DataFrame, counts: DataFrame, held: CountFilter, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Log10 probabilities of every whole text under the unigram and the word-pair model.
@@ -239,37 +333,36 @@ def score_texts(docs: DataFrame, counts: DataFrame, held: CountFilter, id_col: s
     spark = docs.sparkSession
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     table, whole = frequent_words(counts)
-    model = spark.sparkContext.broadcast((table, held))
-    norm = np.log10(total + distinct + 1)
+    vocabulary = total + distinct + 1
+    norm = np.log10(vocabulary)
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("twin"), F.col(text_col).alias("text"))
+    in_pieces = held.n_pieces > 1
+    by_pieces = scores_by_pieces(texts, held, vocabulary) if in_pieces else None
+    model = spark.sparkContext.broadcast((table, None if in_pieces else next(held.pieces())))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, held = model.value
+        table, piece = model.value
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(start, TEXTS)
-                tokens, bounds = tokens_of(part.column(1))
+                tokens, bounds = tokens_of(part.column(2))
                 exact = table.find(tokens)
                 base = np.where(exact > 0, np.log10(exact + 1) - norm, 0.0 if not whole else -norm)
-                single = held.counts(mixed(tokens))
-                before = np.empty_like(single)
-                before[1:] = single[:-1]
-                before[bounds[:-1]] = held.counts(mixed(np.array([END])))[0]
-                pairs = np.minimum(held.counts(pair_keys(tokens, bounds)), np.minimum(single, before))
-                alone = (single + 1) / (total + distinct + 1)
-                chance = np.log10((pairs + PAIR_WEIGHT * alone) / (before + PAIR_WEIGHT))
+                chance = pair_scores(ngram_levels(piece, tokens, bounds), bounds, vocabulary) if piece \
+                    else np.zeros(part.num_rows)
                 open_words = tokens.view(np.int64)[exact == 0] if not whole else np.zeros(0, np.int64)
                 missing = np.add.reduceat((exact == 0).astype(np.int64), bounds[:-1])
                 ends = np.append(0, np.cumsum(missing) if not whole else np.zeros(len(missing)))
                 sizes = np.diff(bounds)
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(sizes), pa.array(sizes - missing),
-                    pa.array(np.add.reduceat(base, bounds[:-1])), pa.array(np.add.reduceat(chance, bounds[:-1])),
+                    part.column(0), part.column(1), pa.array(sizes), pa.array(sizes - missing),
+                    pa.array(np.add.reduceat(base, bounds[:-1])), pa.array(chance),
                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(open_words))],
-                    ["id", "n_tokens", "known", "base", "score", "open"])
+                    ["id", "twin", "n_tokens", "known", "base", "score", "open"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = docs.select(id_col, text_col).mapInArrow(
-        score, f"id {kind}, n_tokens long, known long, base double, score double, open array<long>")
+    scored = texts.mapInArrow(
+        score, f"id {kind}, twin long, n_tokens long, known long, base double, score double, open array<long>")
     if not whole:
         path = f"{work_dir(spark, 'scores')}/scored"
         scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
@@ -281,6 +374,10 @@ def score_texts(docs: DataFrame, counts: DataFrame, held: CountFilter, id_col: s
         scored = scored.drop("open").join(rest, "row", "left") \
             .withColumn("base", F.col("base") + F.coalesce("rest", F.lit(0.0))) \
             .withColumn("known", F.col("known") + F.coalesce("found", F.lit(0)))
+    if in_pieces:
+        by_pieces = by_pieces.select(F.col("id").alias("_id"), F.col("twin").alias("_twin"), F.col("score").alias("_score"))
+        scored = scored.join(by_pieces, F.col("id").eqNullSafe(F.col("_id")) & (F.col("twin") == F.col("_twin"))) \
+            .withColumn("score", F.col("_score"))
     return scored.select(F.col("id").alias(id_col), "n_tokens", F.col("known").alias("n_known"),
                          F.lit(int(total)).alias("train_tokens"), F.col("base").alias("base_score"), "score")
 

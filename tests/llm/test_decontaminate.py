@@ -52,6 +52,26 @@ def test_against_all_windows(monkeypatch):
     assert len(expected) > 30 and expected <= found and found <= expected | close
 
 
+def test_passages_of_all_lengths():
+    """The best passage is found when the item is cut short or has words put in, with other text around it."""
+    rng = random.Random(4)
+
+    def text(n):
+        return [f"w{rng.randrange(900)}" for _ in range(n)]
+
+    item, short = text(59), "a b c d e a b c d e a b c d e f g h i j".split()
+    copies = [(item, item[:52]), (item, item[7:]), (item, item[4:56]), (item, item[:30] + text(3) + item[30:]),
+              (item, item[:20] + text(5) + item[20:]), (item, item[:25] + item[28:]), (item, item[:40]),
+              (short, short[:18]), (short, short[:5] + short)]
+    for own, copy in copies:
+        doc = text(25) + copy + text(25)
+        known = plain_shingles(own)
+        best = max(dc.similarity(known, plain_shingles(doc[a:b]))
+                   for a in range(len(doc)) for b in range(a + len(own) // 2, min(len(doc), a + 2 * len(own)) + 1))
+        found = list(dc.ItemIndex.of([0], [" ".join(own)]).passages(pa.array([" ".join(doc)])))
+        assert [round(s, 9) for _, _, s, *_ in found] == ([round(best, 9)] if best >= dc.SIMILARITY else [])
+
+
 def test_spans_and_odd_rows(spark):
     item = "Which city, on a river, has the oldest stone bridge of the whole country today?"
     rows = [(1, f"Été à Paris. {item.upper()} And more.", "x"), (1, f"Été à Paris. {item.upper()} And more.", "x"),

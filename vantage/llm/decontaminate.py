@@ -6,7 +6,8 @@ by its first and its last words, as many as the largest window size that fits, s
 windows and items have equal sizes. Fingerprints are cut into four blocks. If two
 differ in at most ``RADIUS`` bits, at least two blocks differ in at most a third of
 them each; so tables of all block values that near to an item's find every
-fingerprint within the radius. Each hit is then verified: the passage's five-word
+fingerprint within the radius. A hit only tells the place. Of all passages around it,
+longer and shorter ones too, the one most like the item is verified: its five-word
 shingles, weighted by how often they occur, must be similar enough to the item's.
 
 Documents are searched where they lie. The items are the query set: they are sent
@@ -50,13 +51,16 @@ def window_size(words: int) -> int:
     return size
 
 
+def word_runs(hashes: np.ndarray, width: int) -> list[bytes]:
+    """Every run of ``width`` words, in order."""
+    if not 0 < width <= len(hashes):
+        return []
+    return list(map(bytes, np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(hashes, width))))
+
+
 def shingles(hashes: np.ndarray) -> Counter:
     """The text's runs of five words, or all of its words if it has fewer, with their counts."""
-    width = min(SHINGLE, len(hashes))
-    if not width:
-        return Counter()
-    runs = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    return Counter(map(bytes, np.ascontiguousarray(runs)))
+    return Counter(word_runs(hashes, min(SHINGLE, len(hashes))))
 
 
 def similarity(a: Counter, b: Counter) -> float:
@@ -65,6 +69,36 @@ def similarity(a: Counter, b: Counter) -> float:
     return shared / (a.total() + b.total() - shared) if shared else 0.0
 
 
+def best_span(known: Counter, width: int, hashes: np.ndarray, place: int) -> tuple[int, int] | None:
+    """(first, end) of the words around ``place`` that are most like an item with the shingles ``known``.
+
+    None if nothing there is similar enough. The best passage begins and ends with shingles of the item,
+    as it would be more alike without others at its ends. So only such passages are compared.
+    """
+    total = known.total()
+    reach = int(total / SIMILARITY + 1e-9) + width - 1  # words in the longest passage that is similar enough
+    low = max(0, place - reach + 1)
+    at, before, seen = [], [], {}
+    for i, run in enumerate(word_runs(hashes[low:place + reach], width)):
+        if n := known.get(run):
+            own = seen.setdefault(run, [])
+            before.append(own[-n] if len(own) >= n else -1)  # a passage from there on has the shingle too often
+            own.append(len(at))
+            at.append(low + i)
+    least = SIMILARITY * total - 1e-9
+    starts, before = np.array(at, np.int64), np.array(before, np.int64)
+    best, span = SIMILARITY - 1e-9, None
+    for i in range(len(at) - int(np.ceil(least)) + 1):
+        if at[i] > place:
+            break
+        shared = np.cumsum(before[i:] < i)
+        alike = np.where(starts[i:] + width > place, shared / (total + starts[i:] - at[i] + 1 - shared), 0)
+        k = int(np.argmax(alike))
+        if alike[k] > best:
+            best, span = alike[k], (at[i], at[i + k] + width)
+    return span
+
+
 def pair_bits(hashes: np.ndarray) -> np.ndarray:
     """Running sums of the 64 bits of every word with the word before it, with a row of zeros first."""
     before = np.empty_like(hashes)
@@ -96,26 +130,26 @@ class ItemIndex:
     def of(cls, ids: list, texts: list[str | None]) -> ItemIndex:
         found = hash_words(lowered(pa.array(texts, pa.string())), PLAIN)
         words = [found.hashes[a:b] for a, b in zip(found.bounds, found.bounds[1:])]
-        sized: dict[int, list[tuple[int, int, int]]] = {}
+        sized: dict[int, list[tuple[int, int]]] = {}
         for i, own in enumerate(words):
             size = window_size(len(own))
             for offset in {0, len(own) - size} if size else ():
                 print_ = window_prints(pair_bits(own[offset:offset + size]), size)[0]
-                sized.setdefault(size, []).append((i, offset, int(print_)))
+                sized.setdefault(size, []).append((i, int(print_)))
         groups = []
         for size, entries in sorted(sized.items()):
             for at in range(0, len(entries), GROUP):
                 part = entries[at:at + GROUP]
-                prints = np.array([p for _, _, p in part], np.uint64)
+                prints = np.array([p for _, p in part], np.uint64)
                 masks = np.zeros((BLOCKS, 1 << 16), np.uint64)
                 for k, values in enumerate(prints.view(np.uint16).reshape(-1, BLOCKS)):
                     for block, value in enumerate(values):
                         masks[block, value ^ NEAR] |= np.uint64(1 << k)
-                groups.append((size, np.array([(i, o) for i, o, _ in part]), prints, masks))
+                groups.append((size, np.array([i for i, _ in part]), prints, masks))
         return cls(ids, words, groups, [shingles(w) for w in words])
 
     def hits(self, hashes: np.ndarray, owner: np.ndarray) -> set[tuple[int, int]]:
-        """(item, first word) wherever a window lies within the radius of an item's."""
+        """(item, middle word) of every window that lies within the radius of an item's."""
         found = set()
         longest = max((size for size, *_ in self.groups), default=0)
         for start in range(0, len(hashes), CHUNK):
@@ -136,10 +170,9 @@ class ItemIndex:
                 at = np.flatnonzero(near)
                 close = np.bitwise_count(windows[at, None] ^ prints) <= RADIUS
                 for window, k in zip(*np.nonzero(close)):
-                    item, offset = entries[k]
                     word = start + at[window]
                     if owner[word] == owner[word + size - 1]:
-                        found.add((int(item), int(word - offset)))
+                        found.add((int(entries[k]), int(word + size // 2)))
         return found
 
     def passages(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
@@ -147,15 +180,14 @@ class ItemIndex:
         words = hash_words(texts, PLAIN)
         owner = text_numbers(words)
         verified = []
-        for item, start in self.hits(words.hashes, owner):
-            size = len(self.words[item])
-            text = owner[min(max(start, 0) + size // 2, len(owner) - 1)]
+        for item, place in self.hits(words.hashes, owner):
+            text = owner[place]
             low, high = words.bounds[text], words.bounds[text + 1]
-            best = max(((similarity(self.known[item], shingles(words.hashes[a:b])), -abs(b - a - size), a, b)
-                        for a in {max(start, low)} for b in {min(start + size + d, high) for d in (-1, 0, 1)}
-                        if b > a), default=(0.0,))
-            if best[0] >= SIMILARITY:
-                verified.append((-best[0], int(text), item, best[2], best[3]))
+            width = min(SHINGLE, len(self.words[item]))
+            if span := best_span(self.known[item], width, words.hashes[low:high], place - low):
+                a, b = low + span[0], low + span[1]
+                score = similarity(self.known[item], shingles(words.hashes[a:b]))
+                verified.append((-score, int(text), item, int(a), int(b)))
         taken: dict[tuple[int, int], list[tuple[int, int]]] = {}
         for score, text, item, a, b in sorted(verified):
             others = taken.setdefault((text, item), [])
@@ -166,8 +198,9 @@ class ItemIndex:
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Every passage of a document that is at least ``SIMILARITY`` like an item.
+    """The passages of documents, of any length, that are at least ``SIMILARITY`` like an item.
 
+    Of overlapping ones the best is returned. Fingerprints may miss a few that are only just similar enough.
     Returns (document id, item_id, similarity, start_byte, end_byte, passage). The span is in the UTF-8
     bytes of the lower-cased text, the passage its text. Case and punctuation don't matter. Null and
     empty texts and items without words match nothing; repeated rows are reported each.

@@ -71,6 +71,14 @@ def test_odd_rows(spark):
     assert sd.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_keep_their_text(spark):
+    text = "".join(chr(97 + i * i % 23) for i in range(60)) + "".join(chr(65 + i * 7 % 26) for i in range(90))
+    docs = spark.createDataFrame([(1, text), (1, text), (3, "x" + text)], "doc_id long, text string")
+    for parts in (1, 3):
+        got = sorted((r.doc_id, r.n_removed) for r in sd.remove_repeats(docs.repartition(parts)).collect())
+        assert got == [(1, 0), (1, 0), (3, 150)]
+
+
 def test_query(spark, sf0001):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     expected = {i: (len((t or "").encode()), n, s, hashlib.sha256(k).hexdigest())

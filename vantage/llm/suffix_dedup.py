@@ -252,11 +252,15 @@ def repeated_spans(docs: DataFrame, n_bytes: int) -> DataFrame:
                 owner, start, strings, anchor = stretches(raw, bounds)
                 slot = (anchor >> np.uint64(64 - bits)).astype(np.int64)
                 kept = marks.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
-                owner, start, strings, anchor = owner[kept], start[kept], strings[kept], anchor[kept]
                 id_, twin = (part.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+                document = document_order(id_, twin)
+                once = np.zeros(len(document), bool)  # repeated rows are one document, not copies of each other
+                once[np.unique(document, return_index=True)[1]] = True
+                kept &= once[owner]
+                owner, start, strings, anchor = owner[kept], start[kept], strings[kept], anchor[kept]
                 texts = cut_out(raw, start, strings + WIDTH - 1)
                 # Of equal stretches only the first goes on with its bytes.
-                order = np.lexsort((start, document_order(id_, twin)[owner]))
+                order = np.lexsort((start, document[owner]))
                 kinds = texts.take(pa.array(order)).dictionary_encode().indices.to_numpy()
                 _, first = np.unique(kinds, return_index=True)
                 later = np.ones(len(order), bool)

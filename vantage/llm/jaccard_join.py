@@ -2,10 +2,10 @@
 
 1. Each text becomes its set of five-word shingles. Texts with equal sets are
    copies: from here on there is one text for all of them.
-2. A MinHash signature labels the text in each tree of an LSH forest. Labels are
-   paths in a prefix tree, and texts that share a prefix are candidates. The
-   prefix starts at its full length and is shortened until pairs at the threshold
-   meet in some tree with the target probability.
+2. A MinHash signature labels the text in each of several bands (``TREES``), and
+   texts that share a label's prefix are candidates. All prefixes have one length,
+   the longest with which pairs at the threshold meet in some band with the target
+   probability.
 3. Texts that share a prefix hang under the least of them, which makes groups of
    candidates without listing pairs. Only the texts in groups are read again for
    their shingles.

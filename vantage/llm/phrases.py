@@ -17,6 +17,7 @@ ones. Counts travel in sorted blocks and every step's result is a written table.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,6 +76,19 @@ def parts_of(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray
         yield part, raw, owner, words, spaced, at
 
 
+class Reached:
+    """The table of reached phrases on its way to the workers: mostly empty at first, so it is sent compressed."""
+
+    def __init__(self, since: np.ndarray):
+        self.since = since
+
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.since.tobytes(), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.since = np.frombuffer(zlib.decompress(state), np.uint8)
+
+
 def slot_of(keys: np.ndarray, reached: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(65 - len(reached).bit_length())).astype(np.int64)
 
@@ -146,7 +160,7 @@ def count_shard(words: DataFrame, step: int, reached, buckets: int) -> DataFrame
 
         for batch in batches:
             for row in batch.column(0):
-                for _, keys, joined in phrase_keys(np.frombuffer(row.as_buffer(), np.uint64), reached.value):
+                for _, keys, joined in phrase_keys(np.frombuffer(row.as_buffer(), np.uint64), reached.value.since):
                     for since in range(max(0, step - SHARDS + 1), step + 1):
                         own = keys[joined == since]
                         if len(own):
@@ -179,8 +193,8 @@ def add_blocks(blocks: DataFrame, reached, least: int) -> DataFrame:
             parts = [unpacked(b.as_py()) for b in batch.column("counts")]
             keys, counts = added_up([keys, *(p[0] for p in parts)], [counts, *(p[1] for p in parts)])
         often = keys[counts >= least]
-        slots = slot_of(often[often & LENGTH_BITS < LONGEST - 1], reached.value)
-        slots = np.unique(slots[reached.value[slots] == NEVER])
+        slots = slot_of(often[often & LENGTH_BITS < LONGEST - 1], reached.value.since)
+        slots = np.unique(slots[reached.value.since[slots] == NEVER])
         yield pa.RecordBatch.from_arrays(
             [pa.array([key[0].as_py()], pa.int32()), pa.array([key[1].as_py()], pa.int32()),
              pa.array([packed(keys, counts)], pa.binary()), pa.array([slots], pa.list_(pa.int64()))],
@@ -196,7 +210,7 @@ def count_phrases(words: DataFrame, n_words: int, least: int, folder: str) -> tu
     reached = np.full(1 << SLOTS_BITS, NEVER, np.uint8)
     step, last, finished = 0, SHARDS - 1, []
     while step <= last:
-        shared = spark.sparkContext.broadcast(reached)
+        shared = spark.sparkContext.broadcast(Reached(reached))
         blocks = count_shard(words, step, shared, buckets)
         if step:
             blocks = blocks.union(now.where(F.col("joined") > step - SHARDS).drop("slots"))
@@ -215,7 +229,7 @@ def count_phrases(words: DataFrame, n_words: int, least: int, folder: str) -> tu
             own[new & (own == NEVER)] = step
         if found:
             last = step + SHARDS - 1
-        shared.unpersist()
+        shared.destroy()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +246,7 @@ def count_phrases(words: DataFrame, n_words: int, least: int, folder: str) -> tu
 
 def phrase_texts(docs: DataFrame, reached: np.ndarray) -> DataFrame:
     """(key, lang, phrase) of the frequent phrases in the texts, and a few others; words joined by a space."""
-    shared = docs.sparkSession.sparkContext.broadcast(reached)
+    shared = docs.sparkSession.sparkContext.broadcast(Reached(reached))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.uint64)
@@ -241,9 +255,9 @@ def phrase_texts(docs: DataFrame, reached: np.ndarray) -> DataFrame:
                 word_at = np.zeros(len(spaced), np.int64)
                 word_at[at] = np.arange(len(at))
                 keys, first = [], []
-                for length, (places, own, _) in enumerate(phrase_keys(spaced, shared.value), 1):
+                for length, (places, own, _) in enumerate(phrase_keys(spaced, shared.value.since), 1):
                     if length < LONGEST:
-                        often = shared.value[slot_of(own, shared.value)] < NEVER
+                        often = shared.value.since[slot_of(own, shared.value.since)] < NEVER
                         places, own = places[often], own[often]
                     own, index = np.unique(own, return_index=True)
                     keys.append(own)

@@ -6,9 +6,16 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from vantage.llm import phrases
 
 
+@pytest.fixture(autouse=True)
+def small_table(monkeypatch):
+    monkeypatch.setattr(phrases, "SLOTS_BITS", 16)
+
+
 def brute_force(docs, least, most=phrases.MOST):
     counts, n = Counter(), Counter()
     for text, lang in docs:

@@ -33,9 +33,9 @@ LONGEST = 4              # words
 LEAST = 30               # occurrences
 SHARDS = 4
 SLOTS_BITS = 24          # places in the table of reached phrases, a byte each
-BUCKET = 1 << 22         # words of the corpus for each block of counts
-HELD = 1 << 22           # phrases counted together in a task
-TEXT_BYTES = 1 << 23     # bytes of text hashed together
+BUCKET = 1 << 20         # words of the corpus for each block of counts
+HELD = 1 << 20           # phrases counted together in a task
+TEXT_BYTES = 1 << 21     # bytes of text hashed together
 NEVER = 255
 CONTAINED = 80           # per cent of a phrase's occurrences within one longer phrase
 MOST = 2000              # phrases reported for each language

@@ -28,7 +28,7 @@ from vantage.llm.corpus import combined, id_remainder, is_held_out, read_table
 UNDETERMINED = "und"
 BUCKETS = 1 << 15        # hashed n-grams of one, two and three letters
 SLICES = 8               # the counts of one language are summed in so many parts
-PIECE = 1 << 20          # characters handled at once
+PIECE = 1 << 18          # characters handled at once
 AMBIGUOUS = 0.55         # score under which two codewords count as equally near
 FOLDS, HELD = 5, 0
 
@@ -205,7 +205,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
                 ["lang_pred", "score", "ambiguous"])
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "ambiguous")]
-    judged = docs.select("*", predict(F.col(text_col)).alias("_language"))
+    # Called nondeterministic, as the optimizer would otherwise judge every text again for a filter.
+    judged = docs.select("*", predict.asNondeterministic()(F.col(text_col)).alias("_language"))
     return judged.select(*kept, "_language.*")
 
 

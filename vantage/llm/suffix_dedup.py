@@ -335,7 +335,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                            pa.array(columns[2], pa.int64())], list(new))
 
     joined = keyed.join(spans, ["_id", "_twin"], "left")
-    return joined.withColumn("_left", remove(text_col, "_starts", "_sizes")) \
+    # Called nondeterministic, as the optimizer would otherwise cut every text again for a filter.
+    return joined.withColumn("_left", remove.asNondeterministic()(text_col, "_starts", "_sizes")) \
         .select(*(c for c in keyed.columns if c not in ("_id", "_twin")), "_left.*")
 
 

@@ -18,15 +18,30 @@ from vantage.llm.corpus import read_table
 from vantage.session import work_dir
 
 
+# Stands for a replacement character that a text has itself; no text holds these noncharacters in a row.
+OWN_MARK = "\U0010fffe\U000efffe\U0010ffff"
+
+
+def folded(docs: DataFrame, *own: str) -> DataFrame:
+    """The named columns, and all others in one column ``others``: whatever they are called, no name clashes."""
+    others = [F.col(f"`{c}`").alias(c) for c in docs.columns if c not in own]
+    return docs.select(*own, F.struct(F.lit(True).alias(""), *others).alias("others"))
+
+
+def unfolded(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(F.col(c) if c in docs.columns and c != "others" else F.col("others").getField(c).alias(c)
+                         for c in columns))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: no letters, or two languages equally near.
 
     The languages are learned from the documents that name theirs. A document without a language
     gets the predicted one; one that has a language keeps it.
     """
-    judged = language.predict_languages(docs, language.fit_languages(docs))
+    judged = language.predict_languages(folded(docs, "text", "lang"), language.fit_languages(docs))
     kept = judged.where((F.col("lang_pred") != language.UNDETERMINED) & ~F.col("ambiguous"))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return unfolded(kept.select("text", F.coalesce("lang", "lang_pred").alias("lang"), "others"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +52,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     classes = jaccard_join.near_duplicates(docs.select("doc_id", "text"))
     no_id = F.lit(-(1 << 63))
     kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))) \
-        .select(F.coalesce("doc_id", no_id).alias("_id")).distinct()
-    return docs.withColumn("_id", F.coalesce("doc_id", no_id)).join(kept, "_id", "left_semi") \
-        .withColumn("_text", F.xxhash64("text")).dropDuplicates(["_id", "_text"]).select(docs.columns)
+        .select(F.coalesce("doc_id", no_id).alias("id")).distinct()
+    left = folded(docs, "doc_id", "text").withColumn("id", F.coalesce("doc_id", no_id)).join(kept, "id", "left_semi") \
+        .withColumn("hash", F.xxhash64("text")).dropDuplicates(["id", "hash"])
+    return unfolded(left.select("doc_id", "text", "others"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +63,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     What a cut leaves of a divided character goes as well, and ``n_chars`` is counted anew.
     """
-    left = suffix_dedup.remove_repeats(docs)
-    rest = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return left.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text"))) \
-        .where(F.trim("text") != "") \
-        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = suffix_dedup.remove_repeats(folded(docs, "doc_id", "text"))
+    marked = F.replace(F.col("kept_bytes").cast("string"), F.lit("\ufffd"), F.lit(OWN_MARK))
+    whole = F.replace(F.make_valid_utf8(marked), F.lit("\ufffd"), F.lit(""))
+    rest = F.replace(whole, F.lit(OWN_MARK), F.lit("\ufffd"))
+    left = left.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text"))) \
+        .where(F.col("text").rlike(r"(?U)\S"))
+    counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return unfolded(left.select("doc_id", "text", "others"), docs.columns).withColumn("n_chars", counted)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -62,3 +63,29 @@ def test_empty_documents(spark, folder):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs, folder[0]).count() == 0
+
+
+def test_columns_of_any_name(spark, folder):
+    """Documents keep their own columns, whatever the stages call theirs, and their own U+FFFD."""
+    root, texts, passage = folder
+    own = ["score", "_id", "_text", "n_removed", "others", "id", "lang_pred", "odd.name"]
+    docs = spark.read.parquet(f"{root}/documents.parquet").where("doc_id is not null")
+    docs = docs.withColumn("text", F.when(F.col("doc_id") == 107, F.concat(F.lit("\ufffd "), "text")).otherwise(F.col("text")))
+    for name in own:
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.col("doc_id").cast("string")))
+    columns = docs.columns
+    for name, stage in pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, root)
+        assert docs.columns == columns, name
+    rows = docs.collect()
+    assert len(rows) > 50 and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in own)
+    cut = next(r.text for r in rows if r.doc_id == 107)
+    assert cut.startswith("\ufffd ") and passage not in cut
+
+
+def test_models_run_once(spark, folder):
+    """A filter on a model's result must not make Spark run the model twice."""
+    docs = spark.read.parquet(f"{folder[0]}/documents.parquet")
+    for stage in (pipeline.identify_language, pipeline.cut_repeated_passages):
+        plan = stage(spark, docs, folder[0])._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1

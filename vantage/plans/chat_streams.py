@@ -58,25 +58,32 @@ def with_retention(spark: SparkSession, folder: str, lateness: str = "10 minutes
     """Sliding counts with a lateness limit: state behind the watermark is evicted
     and records arriving behind it are ignored.
 
-    The watermark moves between micro-batches, so the log is replayed in many. It
-    follows the largest event time seen: one record stamped far in the future
+    The watermark moves between micro-batches, so the log is replayed in many, each
+    a range of offsets, in however many files it is staged. The watermark follows the largest event time seen: one record stamped far in the future
     would expire good state. Where that can happen, ``max_ahead_s`` sets aside the
     records stamped more than so many seconds after their append time; they are
     written to the job's ``early`` table and counted in its metrics.
     """
     out = work_dir(spark, "with_retention")
-    topic = _staged_log(spark, folder, out, batches)
-    table = KeyedTable(f"{out}/counts", WINDOW_KEYS)
+    log = read_table(spark, folder, "chat_log")
+    topic, table = f"{out}/topic", KeyedTable(f"{out}/counts", WINDOW_KEYS)
     ahead = F.col("epoch_s") > F.unix_seconds("log_time") + F.lit(max_ahead_s or 0)
-    if max_ahead_s is not None and path_exists(spark, topic):
-        log = spark.read.schema(TOPIC_SCHEMA).parquet(topic)
+    if max_ahead_s is not None:
         early = write_table(src.read_messages(log, keep=("log_time",)).where(ahead), f"{out}/early")
         write_table(early.agg(F.count("*").alias("early_records")), f"{out}/metrics")
-    messages = src.read_messages(read_file_topic(spark, topic), keep=("log_time",))
-    if max_ahead_s is not None:
-        messages = messages.where(~ahead)
-    counts = sliding_counts_stream(messages.drop("log_time"), watermark=lateness)
-    monitor.run_available(counts, table.merge, f"{out}/checkpoint")
+    bounds = log.agg(F.min("log_offset"), F.max("log_offset")).first()
+    if bounds[0] is None:
+        return table.read(spark, SLIDING_SCHEMA)
+    start, end = bounds[0], bounds[1] + 1
+    cuts = sorted({start + (end - start) * i // batches for i in range(batches + 1)})
+    for lo, hi in zip(cuts, cuts[1:]):
+        # All files of a range make one micro-batch, so the watermark never runs ahead within it.
+        stage_in_order(log, topic, "log_offset", 1, lo, hi)
+        messages = src.read_messages(read_file_topic(spark, topic, None), keep=("log_time",))
+        if max_ahead_s is not None:
+            messages = messages.where(~ahead)
+        counts = sliding_counts_stream(messages.drop("log_time"), watermark=lateness)
+        monitor.run_available(counts, table.merge, f"{out}/checkpoint")
     return table.read(spark, SLIDING_SCHEMA)
 
 

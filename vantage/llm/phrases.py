@@ -33,6 +33,7 @@ LONGEST = 4              # words
 LEAST = 30               # occurrences
 SHARDS = 4
 SLOTS_BITS = 24          # places in the table of reached phrases, a byte each
+FILTER_BITS = 27         # places in the filter of frequent phrases, a bit each
 BUCKET = 1 << 20         # words of the corpus for each block of counts
 HELD = 1 << 20           # phrases counted together in a task
 TEXT_BYTES = 1 << 21     # bytes of text hashed together
@@ -76,17 +77,29 @@ def parts_of(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray
         yield part, raw, owner, words, spaced, at
 
 
-class Reached:
-    """The table of reached phrases on its way to the workers: mostly empty at first, so it is sent compressed."""
+class Table:
+    """Bytes on their way to the workers: mostly alike, so they are sent compressed."""
 
-    def __init__(self, since: np.ndarray):
-        self.since = since
+    def __init__(self, cells: np.ndarray):
+        self.cells = cells
 
     def __getstate__(self) -> bytes:
-        return zlib.compress(self.since.tobytes(), 1)
+        return zlib.compress(self.cells.tobytes(), 1)
 
     def __setstate__(self, state: bytes) -> None:
-        self.since = np.frombuffer(zlib.decompress(state), np.uint8)
+        self.cells = np.frombuffer(zlib.decompress(state), np.uint8)
+
+
+def marked(slots: DataFrame, size: int) -> np.ndarray:
+    """A bit for each of ``size`` places, set for those in the column ``slot``: what the driver gets is bounded."""
+    place = F.col("slot") + 1  # Spark's bitmaps number their places from 1
+    blocks = slots.groupBy(F.bitmap_bucket_number(place).alias("block")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = np.zeros(max(size, 1 << 15) >> 3, np.uint8)
+    for row in blocks:
+        start = (row.block - 1) << 12
+        bits[start:start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return bits
 
 
 def slot_of(keys: np.ndarray, reached: np.ndarray) -> np.ndarray:
@@ -160,7 +173,7 @@ def count_shard(words: DataFrame, step: int, reached, buckets: int) -> DataFrame
 
         for batch in batches:
             for row in batch.column(0):
-                for _, keys, joined in phrase_keys(np.frombuffer(row.as_buffer(), np.uint64), reached.value.since):
+                for _, keys, joined in phrase_keys(np.frombuffer(row.as_buffer(), np.uint64), reached.value.cells):
                     for since in range(max(0, step - SHARDS + 1), step + 1):
                         own = keys[joined == since]
                         if len(own):
@@ -193,8 +206,8 @@ def add_blocks(blocks: DataFrame, reached, least: int) -> DataFrame:
             parts = [unpacked(b.as_py()) for b in batch.column("counts")]
             keys, counts = added_up([keys, *(p[0] for p in parts)], [counts, *(p[1] for p in parts)])
         often = keys[counts >= least]
-        slots = slot_of(often[often & LENGTH_BITS < LONGEST - 1], reached.value.since)
-        slots = np.unique(slots[reached.value.since[slots] == NEVER])
+        slots = slot_of(often[often & LENGTH_BITS < LONGEST - 1], reached.value.cells)
+        slots = np.unique(slots[reached.value.cells[slots] == NEVER])
         yield pa.RecordBatch.from_arrays(
             [pa.array([key[0].as_py()], pa.int32()), pa.array([key[1].as_py()], pa.int32()),
              pa.array([packed(keys, counts)], pa.binary()), pa.array([slots], pa.list_(pa.int64()))],
@@ -210,24 +223,18 @@ def count_phrases(words: DataFrame, n_words: int, least: int, folder: str) -> tu
     reached = np.full(1 << SLOTS_BITS, NEVER, np.uint8)
     step, last, finished = 0, SHARDS - 1, []
     while step <= last:
-        shared = spark.sparkContext.broadcast(Reached(reached))
+        shared = spark.sparkContext.broadcast(Table(reached))
         blocks = count_shard(words, step, shared, buckets)
         if step:
             blocks = blocks.union(now.where(F.col("joined") > step - SHARDS).drop("slots"))
         add_blocks(blocks, shared, least).write.parquet(f"{folder}/{step}")
         now = spark.read.schema(STEP_RESULT).parquet(f"{folder}/{step}")
         finished.append(now.where(F.col("joined") == step - SHARDS + 1).select("counts"))
-        place = F.col("slot") + 1  # Spark's bitmaps number their places from 1
-        found = now.select(F.explode("slots").alias("slot")).groupBy(F.bitmap_bucket_number(place).alias("block")) \
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+        found = marked(now.select(F.explode("slots").alias("slot")), len(reached))
         step += 1
-        reached = reached.copy()
-        for row in found:  # at most a bit for each place in the table
-            start = (row.block - 1) << 15
-            new = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")[:len(reached) - start] > 0
-            own = reached[start:start + (1 << 15)]
-            own[new & (own == NEVER)] = step
-        if found:
+        if found.any():
+            new = np.unpackbits(found, bitorder="little")[:len(reached)] > 0
+            reached = np.where(new & (reached == NEVER), np.uint8(step), reached)
             last = step + SHARDS - 1
         shared.destroy()
 
@@ -244,9 +251,19 @@ def count_phrases(words: DataFrame, n_words: int, least: int, folder: str) -> tu
     return done.mapInArrow(listed, "key long, f long"), reached
 
 
-def phrase_texts(docs: DataFrame, reached: np.ndarray) -> DataFrame:
-    """(key, lang, phrase) of the frequent phrases in the texts, and a few others; words joined by a space."""
-    shared = docs.sparkSession.sparkContext.broadcast(Reached(reached))
+def filter_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two places of each key in the filter of frequent phrases."""
+    return ((keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64),
+            (keys >> np.uint64(8) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64))
+
+
+def phrase_texts(docs: DataFrame, reached: np.ndarray, counts: DataFrame) -> DataFrame:
+    """(key, lang, phrase) of the phrases in ``counts``, and a few others; words are joined by a space."""
+    places = F.array(F.shiftrightunsigned("key", 64 - FILTER_BITS),
+                     F.shiftrightunsigned("key", 8).bitwiseAND((1 << FILTER_BITS) - 1))
+    frequent = marked(counts.select(F.explode(places).alias("slot")), 1 << FILTER_BITS)
+    shared = docs.sparkSession.sparkContext.broadcast(Table(reached))
+    kept = docs.sparkSession.sparkContext.broadcast(Table(frequent))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.uint64)
@@ -255,10 +272,11 @@ def phrase_texts(docs: DataFrame, reached: np.ndarray) -> DataFrame:
                 word_at = np.zeros(len(spaced), np.int64)
                 word_at[at] = np.arange(len(at))
                 keys, first = [], []
-                for length, (places, own, _) in enumerate(phrase_keys(spaced, shared.value.since), 1):
-                    if length < LONGEST:
-                        often = shared.value.since[slot_of(own, shared.value.since)] < NEVER
-                        places, own = places[often], own[often]
+                for places, own, _ in phrase_keys(spaced, shared.value.cells):
+                    often = np.full(len(own), True)
+                    for place in filter_places(own):
+                        often &= kept.value.cells[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
+                    places, own = places[often], own[often]
                     own, index = np.unique(own, return_index=True)
                     keys.append(own)
                     first.append(word_at[places[index]])
@@ -289,7 +307,9 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     n_words = totals.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     counts, reached = count_phrases(words, n_words, least, f"{folder}/steps")
-    texts = phrase_texts(docs, reached).groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+    counts.write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    texts = phrase_texts(docs, reached, counts).groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
     counts.join(texts, "key").select("lang", "phrase", ((F.col("key").bitwiseAND(3)) + 1).cast("int").alias("length"), "f") \
         .write.parquet(f"{folder}/frequent")
     return spark.read.parquet(f"{folder}/frequent"), totals

@@ -100,3 +100,21 @@ GROUP BY s, username"""
 SENDER_WINDOW_UPSERT_SQL = SLIDING_COUNTS_SQL
 
 CHAT_MONITOR_RESTART_SQL = SLIDING_COUNTS_SQL
+
+LIVE_ACTIVITY_LOG_SQL = "WITH" + _DECODED + """,
+arrived AS (
+  SELECT username, epoch_s, CAST(floor(epoch_us(log_time) / 30000000) AS BIGINT) * 30 + 30 AS first_t
+  FROM messages JOIN chat_log USING (log_offset)),
+report_times AS (
+  SELECT unnest(range(CAST(floor(epoch_us(min(log_time)) / 30000000) AS BIGINT) * 30 + 30,
+                      CAST(floor(epoch_us(max(log_time)) / 30000000) AS BIGINT) * 30 + 31, 30)) AS t
+  FROM chat_log),
+live_counts AS (
+  SELECT t, CAST(w AS INTEGER) AS window_minutes, username, count(*) AS message_count
+  FROM report_times, (VALUES (1), (10)) AS v(w), arrived
+  WHERE first_t <= t AND epoch_s >= t - 60 * w
+  GROUP BY t, w, username)
+SELECT to_timestamp(t) AS report_time, window_minutes,
+       CAST(row_number() OVER (PARTITION BY t, window_minutes ORDER BY message_count DESC, username) AS INTEGER) AS rank,
+       username, message_count, username || ', ' || message_count AS line
+FROM live_counts"""

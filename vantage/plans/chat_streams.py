@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vantage.operators import chat as ops
+from vantage.operators.ranking import spread_row_number
 from vantage.session import path_exists, work_dir
 from vantage.sources import chat as src
 from vantage.sources.tables_io import write_table
 from vantage.streaming import monitor
+from vantage.streaming.arrivals import ArrivalMonitor
 from vantage.streaming.topic import TOPIC_SCHEMA, read_file_topic, stage_in_order
 from vantage.streaming.upsert import KeyedTable
 from vantage.streaming.windows import activity_counts_stream, sliding_counts_stream
@@ -259,3 +261,24 @@ def chat_ingest(spark: SparkSession, folder: str) -> DataFrame:
     decoded = published.select("update_id", F.from_json("value", schema).alias("m"))
     return decoded.select("update_id", "m.username", "m.channel_id", "m.message_id", "m.text",
                           F.col("m.timestamp").alias("epoch_s"))
+
+
+def live_activity_log(spark: SparkSession, folder: str, chunks: int = CHUNKS) -> DataFrame:
+    """The ranked sender report as a live monitor shows it every 30 seconds, and once more on shutdown.
+
+    A report counts the messages of the last one and ten minutes that have been appended to the log by
+    its time. So late messages are missing from earlier reports, and those stamped ahead count on arrival.
+    """
+    out = work_dir(spark, "live_activity_log")
+    log = read_table(spark, folder, "chat_log")
+    live = ArrivalMonitor(out, lambda batch: src.read_messages(batch, keep=("log_time",)))
+    bounds = log.agg(F.min("log_offset"), F.max("log_offset")).first()
+    start, end = (bounds[0], bounds[1] + 1) if bounds[0] is not None else (0, 0)
+    cuts = sorted({start + (end - start) * i // chunks for i in range(chunks + 1)})
+    for lo, hi in zip(cuts, cuts[1:]):
+        stage_in_order(log, f"{out}/topic", "log_offset", 1, lo, hi)
+        monitor.run_available(read_file_topic(spark, f"{out}/topic", None), live.update, f"{out}/checkpoint", "append")
+    live.finish(spark)
+    ranked = spread_row_number(live.reports(spark), ["report_s", "window_minutes"], [F.desc("message_count"), F.asc("username")])
+    return ranked.select(F.timestamp_seconds("report_s").alias("report_time"), "window_minutes", "rank", "username",
+                         "message_count", F.concat_ws(", ", "username", F.col("message_count").cast("string")).alias("line"))

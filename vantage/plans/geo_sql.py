@@ -82,6 +82,14 @@ SELECT CAST(row_number() OVER (ORDER BY distance_km DESC, id_1, id_2, line_1, li
        {_RANK_COLS}
 FROM pairs ORDER BY distance_km DESC, id_1, id_2, line_1, line_2 LIMIT 10"""
 
+NEAREST_OTHER_PLACE_SQL = "WITH" + _PARSED + f""",
+others AS (
+  SELECT a.line_no, a.place_id, a.name, b.line_no AS nearest_line, b.place_id AS nearest_id, b.name AS nearest_name,
+         {_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km
+  FROM places a JOIN places b ON a.place_id != b.place_id)
+SELECT * FROM others
+QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY distance_km, nearest_id, nearest_line) = 1"""
+
 GEO_REPORT_SQL = f"""
 WITH c AS ({CLOSEST_PAIRS_SQL}), f AS ({FARTHEST_PAIRS_SQL})
 SELECT 'closest' AS report, rank, id_1, name_1, id_2, name_2, round_even(distance_km, 3) AS distance_km FROM c

@@ -38,6 +38,7 @@ BUCKET = 1 << 20         # words of the corpus for each block of counts
 HELD = 1 << 20           # phrases counted together in a task
 TEXT_BYTES = 1 << 21     # bytes of text hashed together
 NEVER = 255
+FIRST_TEXTS = 16         # one text in so many is searched first for the words of frequent phrases
 CONTAINED = 80           # per cent of a phrase's occurrences within one longer phrase
 MOST = 2000              # phrases reported for each language
 NO_LANGUAGE = "und"
@@ -309,7 +310,12 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     counts, reached = count_phrases(words, n_words, least, f"{folder}/steps")
     counts.write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
-    texts = phrase_texts(docs, reached, counts).groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+    # Nearly all frequent phrases are in a few of the texts; all texts are only searched for the others.
+    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(FIRST_TEXTS)) == 0)
+    phrase_texts(some, reached, counts).write.parquet(f"{folder}/texts/1")
+    found = spark.read.parquet(f"{folder}/texts/1")
+    phrase_texts(docs, reached, counts.join(found, "key", "left_anti")).write.parquet(f"{folder}/texts/2")
+    texts = found.union(spark.read.parquet(f"{folder}/texts/2")).groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
     counts.join(texts, "key").select("lang", "phrase", ((F.col("key").bitwiseAND(3)) + 1).cast("int").alias("length"), "f") \
         .write.parquet(f"{folder}/frequent")
     return spark.read.parquet(f"{folder}/frequent"), totals

@@ -29,6 +29,6 @@ def test_pair_search_survives_repartitioning(spark, odd):
 def test_similarity_survives_repartitioning(spark, odd):
     split = recommend.split_ratings(spark.read.parquet(f"{odd}/ratings.parquet"))
     train = split.where("side = 'train'")
-    a = recommend.user_similarity(recommend.co_ratings(train))
-    b = recommend.user_similarity(recommend.co_ratings(train.repartition(19), salt_rows=50))
+    a = recommend.user_similarity(train)
+    b = recommend.user_similarity(train.repartition(19), users=50)
     _same(a, b)

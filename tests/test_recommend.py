@@ -48,11 +48,11 @@ def _hand(spark):
 
 def test_hand_neighbour_model(spark):
     train, test = _hand(spark)
-    sims = {(r.u1, r.u2): round(r.sim, 6) for r in rc.user_similarity(rc.co_ratings(train)).collect()}
+    sims = {(r.u1, r.u2): round(r.sim, 6) for r in rc.user_similarity(train).collect()}
     assert sims == {(1, 2): 0.166176, (1, 3): 0.112112, (2, 3): 0.150738}
     base = rc.rmse(rc.predict_baseline(test, train)).first()
     assert round(base.rmse, 6) == 0.881917 and base.n_scored == 3
-    nb = rc.top_neighbors(rc.symmetrize(rc.user_similarity(rc.co_ratings(train))))
+    nb = rc.top_neighbors(rc.symmetrize(rc.user_similarity(train)))
     knn = rc.predict_user_knn(rc.neighbor_ratings(test, nb, train)).collect()
     assert [(r.user_id, r.movie_id, round(r.prediction, 6)) for r in knn] == [(1, 3, 3.791408)]
 

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vantage.operators import factorization as fz
+from vantage.operators import products
 from vantage.operators import recommend as rc
 from vantage.session import checkpoint_root, files_signature, list_dirs, path_exists, work_dir
 from vantage.sources.tables_io import write_table
@@ -68,12 +69,12 @@ def co_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    return rc.user_similarity(rc.co_ratings(_sides(spark, folder)[0]))
+    return rc.user_similarity(_sides(spark, folder)[0])
 
 
 def _edges(spark: SparkSession, folder: str, out: str, train: DataFrame | None = None) -> DataFrame:
     tr = train if train is not None else _sides(spark, folder)[0]
-    return write_table(rc.symmetrize(rc.user_similarity(rc.co_ratings(tr))), f"{out}/edges")
+    return write_table(rc.symmetrize(rc.user_similarity(tr)), f"{out}/edges")
 
 
 def symmetrize_similarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,12 +84,12 @@ def symmetrize_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     train, _ = _sides(spark, folder)
-    return rc.top_neighbors(rc.symmetrize(rc.user_similarity(rc.co_ratings(train))))
+    return rc.top_neighbors(rc.symmetrize(rc.user_similarity(train)))
 
 
 def _neighbor_rows(train: DataFrame, test: DataFrame, neighbors: DataFrame | None = None) -> DataFrame:
     nb = neighbors if neighbors is not None else rc.top_neighbors(
-        rc.symmetrize(rc.user_similarity(rc.co_ratings(train))))
+        rc.symmetrize(rc.user_similarity(train)))
     return rc.neighbor_ratings(test, nb, train)
 
 
@@ -188,6 +189,25 @@ def als_tuned_predictions(spark: SparkSession, folder: str, grid: dict = TUNE_GR
     return write_table(_tuned_predictions(spark, folder, out, train, test, grid), f"{out}/predictions")
 
 
+def movie_recommendations(spark: SparkSession, folder: str, grid: dict = TUNE_GRID, k: int = 10) -> DataFrame:
+    """Ten movies for every user who rated something, by the tuned model fitted on all ratings.
+
+    Recommended are movies of the catalogue that somebody rated and that this user has no row for. The
+    winning setting and the model are saved beside the recommendations.
+    """
+    out = work_dir(spark, "movie_recommendations")
+    scores = _tuning(spark, folder, _sides(spark, folder)[0], grid)
+    write_table(scores.where("is_best"), f"{out}/winning_setting")
+    ratings = read_table(spark, folder, "ratings")
+    rank, reg = _best(scores)
+    model = fz.fit_als(ratings.where("rating is not null"), rank=rank, reg=reg)
+    model.save(f"{out}/model")
+    factors = write_table(fz.als_factors(model), f"{out}/factors")
+    titles = read_table(spark, folder, "movies").groupBy("movie_id").agg(F.min("title").alias("title"))
+    best = products.best_unrated(factors, titles, ratings, k).join(titles, "movie_id")
+    return write_table(best.select("user_id", "rank", "movie_id", "title", "prediction"), f"{out}/recommendations")
+
+
 def _compare(base: DataFrame, knn: DataFrame, als: DataFrame) -> DataFrame:
     rows = (base.select(F.lit("baseline").alias("model"), "rmse", "n_scored")
             .unionByName(knn.select(F.lit("user_knn").alias("model"), "rmse", "n_scored"))

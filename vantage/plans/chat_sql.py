@@ -90,6 +90,12 @@ FROM report_counts"""
 
 CHAT_ACTIVITY_MONITOR_SQL = ACTIVITY_REPORT_SQL
 
+RELAY_ACTIVITY_MONITOR_SQL = "WITH" + _NORMALIZED + ", messages AS (SELECT * FROM subscribed)" + _REPORT + """
+SELECT report_time, username, count_1m, count_10m,
+       CAST(row_number() OVER (PARTITION BY report_time ORDER BY count_10m DESC, username) AS INTEGER)
+         AS rank_10m
+FROM report_counts"""
+
 SLIDING_COUNTS_SQL = "WITH" + _DECODED + """
 SELECT to_timestamp(s) AS window_start, to_timestamp(s + 600) AS window_end, username,
        count(*) AS message_count

@@ -18,7 +18,7 @@ from vantage.sources import chat as src
 from vantage.sources.tables_io import write_table
 from vantage.streaming import monitor
 from vantage.streaming.arrivals import ArrivalMonitor
-from vantage.streaming.topic import TOPIC_SCHEMA, read_file_topic, stage_in_order
+from vantage.streaming.topic import TOPIC_SCHEMA, publish_to_files, read_file_topic, stage_in_order
 from vantage.streaming.upsert import KeyedTable
 from vantage.streaming.windows import activity_counts_stream, sliding_counts_stream
 from vantage.tables import SCHEMAS, read_table
@@ -128,7 +128,11 @@ class LiveReport:
         self.path = path
 
     def emit(self, spark: SparkSession, times: DataFrame, name: str) -> None:
-        current = self.table.read(spark, REPORT_SCHEMA).join(times, "report_time", "left_semi")
+        # The range of the changed times keeps the rest of the table from being read.
+        ends = times.agg(*(F.unix_micros(f("report_time")) for f in (F.min, F.max))).first()
+        first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
+        current = self.table.read(spark, REPORT_SCHEMA).where(F.col("report_time").between(first, last)) \
+            .join(times, "report_time", "left_semi")
         ops.report_lines(current).write.mode("overwrite").parquet(f"{self.path}/{name}")
 
     def merge_and_emit(self, batch: DataFrame, batch_id: int) -> None:
@@ -140,20 +144,24 @@ class LiveReport:
         self.emit(spark, newest, "emission=last")
 
 
-def monitor_topic(topic: DataFrame, out: str, every: str = "30 seconds") -> tuple[StreamingQuery, LiveReport]:
+def monitor_topic(topic: DataFrame, out: str, every: str = "30 seconds",
+                  lateness: str | None = None) -> tuple[StreamingQuery, LiveReport]:
     """Start the live activity report on any topic stream, a Kafka topic or a folder of files.
 
     The keyed table, the emissions and the checkpoint lie below ``out``; started
-    again with the same folder, the report goes on where it stopped.
+    again with the same folder, the report goes on where it stopped. A monitor that
+    runs for long needs a ``lateness``: it then forgets report times that are older than
+    the newest message by more, and ignores messages for them.
     """
     live = LiveReport(KeyedTable(f"{out}/report", REPORT_KEYS), f"{out}/emissions")
-    counts = activity_counts_stream(src.read_messages(topic))
+    counts = activity_counts_stream(src.read_messages(topic), lateness)
     return monitor.start_report(counts, live.merge_and_emit, f"{out}/checkpoint", every), live
 
 
-def stop_monitor(query: StreamingQuery, live: LiveReport, topic: DataFrame, out: str) -> None:
+def stop_monitor(query: StreamingQuery, live: LiveReport, topic: DataFrame, out: str,
+                 lateness: str | None = None) -> None:
     """Stop a live report: merge what has arrived since and emit the report a last time."""
-    monitor.stop_report(query, activity_counts_stream(src.read_messages(topic)), live.table.merge,
+    monitor.stop_report(query, activity_counts_stream(src.read_messages(topic), lateness), live.table.merge,
                         f"{out}/checkpoint", lambda: live.emit_last(topic.sparkSession))
 
 
@@ -263,6 +271,32 @@ def chat_ingest(spark: SparkSession, folder: str) -> DataFrame:
                           F.col("m.timestamp").alias("epoch_s"))
 
 
+def relay_activity_monitor(spark: SparkSession, folder: str, every: str = "30 seconds") -> DataFrame:
+    """Producer and monitor on one topic: publish subscribed updates, and report who is active from the topic alone.
+
+    The producer stops half way and resumes while the monitor runs; the monitor then stops and resumes as well.
+    Both go on from their checkpoints, so each update counts once.
+    """
+    out = work_dir(spark, "relay_activity_monitor")
+    updates, channels = read_table(spark, folder, "chat_updates"), read_table(spark, folder, "channels")
+    topic, staged = f"{out}/topic", f"{out}/updates"
+    bounds = updates.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
+    if bounds[0] is None:
+        return ops.rank_report(spark.createDataFrame([], REPORT_SCHEMA))
+    middle = (bounds[0] + bounds[1] + 1) // 2
+
+    def publish(lo: int, hi: int) -> None:
+        stage_in_order(updates, staged, "received_at", 1, lo, hi)
+        records = message_records(read_file_topic(spark, staged, None, SCHEMAS["chat_updates"]), channels)
+        publish_to_files(records, topic, f"{out}/producer_checkpoint").awaitTermination()
+
+    publish(bounds[0], middle)
+    query, live = monitor_topic(read_file_topic(spark, topic, None), out, every)
+    publish(middle, bounds[1] + 1)
+    stop_monitor(query, live, read_file_topic(spark, topic, None), out)
+    return write_table(_report_table(spark, live.table), f"{out}/report_ranked")
+
+
 def live_activity_log(spark: SparkSession, folder: str, chunks: int = CHUNKS) -> DataFrame:
     """The ranked sender report as a live monitor shows it every 30 seconds, and once more on shutdown.
 

@@ -55,3 +55,10 @@ def test_held_out_accuracy(spark, sf001):
     rows = tox.document_toxicity(spark, sf001).join(labels, "doc_id").where("held_out and toxic is not null").collect()
     assert sum(r.predicted == r.toxic for r in rows) / len(rows) > 0.9
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
+
+
+def test_a_small_share_of_very_many_labels(spark):
+    ids = spark.range(30_000_000).withColumnRenamed("id", "doc_id")
+    sample = tox.labelled_sample(ids.selectExpr("doc_id", "string(doc_id) AS text"),
+                                 ids.selectExpr("doc_id", "int(doc_id % 2) AS toxic"), most=20)
+    assert 5 <= sample.count() <= 40

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vantage.llm.corpus import combined, id_remainder, is_held_out, read_table
+from vantage.session import work_dir
 
 SAMPLE = 20_000          # labelled documents that the lexicon is learned from, at most
 LEAST_DOCS = 8           # toxic documents an entry must stand in
@@ -144,12 +145,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """(text, toxic) of about ``most`` labelled documents at most, chosen by a hash of the id; each text once.
 
     Only the chosen ids, a bounded number, travel to the documents; no text is shuffled to find them.
+    The sample is a written table, since learning reads it several times.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("toxic"))
     share = min(1.0, 0.95 * most / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.select(id_col, "text").where("text is not null") \
-        .join(F.broadcast(chosen), id_col).dropDuplicates(["text"]).select("text", "toxic")
+    chosen = known.where(F.shiftrightunsigned(F.xxhash64(id_col), 11) < int(share * (1 << 53)))
+    folder = f"{work_dir(docs.sparkSession, 'toxicity')}/labelled"
+    docs.select(id_col, "text").where("text is not null") \
+        .join(F.broadcast(chosen), id_col).dropDuplicates(["text"]).select("text", "toxic").write.parquet(folder)
+    return docs.sparkSession.read.schema("text string, toxic int").parquet(folder)
 
 
 def fit_lexicon(labelled: DataFrame) -> Lexicon:

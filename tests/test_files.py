@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 import tempfile
 
@@ -83,10 +84,54 @@ def test_place_files_become_numbered_lines(spark, odd, tmp_path):
     (tmp_path / "a.csv").write_bytes("\r\n".join(lines[:half]).encode() + b"\r\n")
     (tmp_path / "b.csv").write_bytes("\n".join(lines[half:]).encode() + b"\n")
     read = files.read_place_lines(spark, str(tmp_path))
-    assert [(r.line_no, r.line) for r in read.orderBy("line_no").collect()] == list(enumerate(lines, 1))
+    assert [(r.line_no, r.line) for r in read.orderBy("line_no").collect()] == list(enumerate(lines))
     assert places.read_places(read).count() == places.read_places(spark.read.parquet(f"{odd}/place_lines.parquet")).count()
 
 
+def test_lines_are_numbered_across_splits_of_files(spark, tmp_path):
+    lines = [f"{i} café" if i % 3 else "" for i in range(4000)]
+    (tmp_path / "a").write_text("\r".join(lines[:10]) + "\r", encoding="utf-8")
+    (tmp_path / "b").write_text("\n".join(lines[10:]) + "\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3001")
+    try:
+        read = files.read_place_lines(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in read.orderBy("line_no").collect()] == list(enumerate(lines))
+
+
+def test_zone_files_are_converted_or_reported(spark, tmp_path):
+    ring = [[-73.9, 40.7], [-73.8, 40.7], [-73.8, 40.8], [-73.9, 40.7]]
+    metres = [[6378137 * math.radians(x), 6378137 * math.log(math.tan(math.pi / 4 + math.radians(y) / 2)), 12.5] for x, y in ring]
+
+    def collection(name, ring, crs):
+        (tmp_path / f"{name}.geojson").write_text(json.dumps({"type": "FeatureCollection", **crs, "features": [
+            {"type": "Feature", "properties": {"objectid": 7, "zone": name},
+             "geometry": {"type": "MultiPolygon", "coordinates": [[ring], [ring, ring]]}}] * 2}, indent=1))
+
+    def named(crs):
+        return {"crs": {"type": "name", "properties": {"name": crs}}}
+
+    collection("plain", ring, {})
+    collection("mercator", metres, named("urn:ogc:def:crs:EPSG::3857"))
+    collection("feet", metres, named("urn:ogc:def:crs:EPSG::2263"))
+    collection("linked", metres, {"crs": {"type": "link", "properties": {"href": "feet.prj"}}})
+    (tmp_path / "broken.geojson").write_text('{"type": "FeatureColl')
+    read = files.read_zone_files(spark, str(tmp_path))
+    rows = files.import_zones(read).collect()
+    assert sorted((r.zone, r.crs, r.objectid) for r in rows) == \
+        [("mercator", "urn:ogc:def:crs:EPSG::3857", 7)] * 2 + [("plain", None, 7)] * 2
+    for r in rows:
+        assert [len(part) for part in r.parts] == [1, 2]
+        for got, want in zip(r.parts[1][1], ring, strict=True):
+            assert got[:2] == pytest.approx(want, abs=1e-9) and got[2:] == ([12.5] if r.crs else [])
+    rejected = {r.file.rsplit("/", 1)[1]: (r.crs, r.reason) for r in files.rejected_zone_files(read).collect()}
+    assert rejected["feet.geojson"] == ("urn:ogc:def:crs:EPSG::2263", "unsupported_reference")
+    assert rejected["linked.geojson"][1] == "unsupported_reference" and "feet.prj" in rejected["linked.geojson"][0]
+    assert rejected["broken.geojson"] == (None, "not_a_collection") and len(rejected) == 3
+
+
 @pytest.mark.parametrize("name,accepted", [
     (None, True), ("urn:ogc:def:crs:OGC:1.3:CRS84", True), ("EPSG:4326", True), ("urn:ogc:def:crs:EPSG::4326", True),
     ("EPSG:3857", False), ("WGS 84 / UTM zone 18N", False)])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, functions as F
 
 # Mean Earth radius in kilometres used for every great-circle distance.
 EARTH_RADIUS_KM = 6371.0
+MERCATOR_RADIUS_M = 6378137.0  # of the sphere that Web Mercator projects
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -57,6 +58,13 @@ def chord_for_km(km: float) -> float:
     return 2.0 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2.0)
 
 
+def mercator_to_degrees(vertex: Column) -> Column:
+    """[lon, lat] in degrees of a Web Mercator vertex [x, y] in metres; further ordinates are kept."""
+    lon = F.degrees(vertex[0] / MERCATOR_RADIUS_M)
+    lat = F.degrees(F.atan(F.sinh(vertex[1] / MERCATOR_RADIUS_M)))
+    return F.concat(F.array(lon, lat), F.slice(vertex, 3, F.size(vertex)))
+
+
 def _ring_sql(ring: str, px: str, py: str) -> tuple[str, str]:
     """SQL for (crossings parity, on boundary) of a point against one ring.
 

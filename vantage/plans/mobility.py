@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vantage.operators import mobility as mob
 from vantage.operators import zones as zo
 from vantage.session import work_dir
+from vantage.sources import files
 from vantage.sources.tables_io import write_lines, write_table
 from vantage.sources.trips import load_trips as _load_trips
 from vantage.sources.zones import read_zones as _read_zones, rejected_zones
@@ -70,6 +71,18 @@ def read_zones(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(_read_zones(raw), f"{out}/zones")
 
 
+def import_zone_files(spark: SparkSession, path: str) -> DataFrame:
+    """Zones of GeoJSON files in WGS84 degrees.
+
+    Files in a reference that cannot be converted, or that are no feature collection, do not stop the
+    rest: they are written to a table of their own, with the reference that they declare.
+    """
+    out = work_dir(spark, "zone_files")
+    read = write_table(files.read_zone_files(spark, path), f"{out}/files")
+    write_table(files.rejected_zone_files(read), f"{out}/rejected_files")
+    return write_table(files.import_zones(read), f"{out}/zones")
+
+
 def _assigned(spark: SparkSession, folder: str, stations: DataFrame | None = None) -> DataFrame:
     st = stations if stations is not None else _stations(spark, folder)
     return zo.assign_zones(st, _zones(spark, folder))

@@ -27,7 +27,8 @@ def _parts() -> F.Column:
     return parts, valid
 
 
-def _with_parts(zones: DataFrame) -> DataFrame:
+def with_parts(zones: DataFrame) -> DataFrame:
+    """``zones`` with ``parts``, the multipolygon of the geometry text; null where it has none."""
     parts, valid = _parts()
     cand = _parsed(zones).withColumn("_cand", parts)
     return cand.withColumn("parts", F.when((F.size("_cand") > 0) & valid, F.col("_cand")))
@@ -42,14 +43,14 @@ def read_zones(zones: DataFrame) -> DataFrame:
     :func:`rejected_zones`). Zone tables are small, but the multi-line layout of
     a GeoJSON file puts them in one task, so callers repartition if needed.
     """
-    return (_with_parts(zones)
+    return (with_parts(zones)
             .where(F.col("parts").isNotNull())
             .select("objectid", "zone", "borough", "parts"))
 
 
 def rejected_zones(zones: DataFrame) -> DataFrame:
     """Zone rows :func:`read_zones` leaves out, with the geometry text kept."""
-    parsed = _with_parts(zones)
+    parsed = with_parts(zones)
     reason = (F.when(F.col("_g").isNull() | F.col("_g.type").isNull(), F.lit("unreadable"))
               .when(~F.col("_g.type").isin("Polygon", "MultiPolygon"), F.lit("unsupported_type"))
               .otherwise(F.lit("bad_coordinates")))

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("place_lines", "bike_trips", "zones", "channels", "chat_updates", "chat_log",
-          "movies", "ratings")
+          "movies", "ratings", "dock_reports")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

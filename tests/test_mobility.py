@@ -34,6 +34,8 @@ CASES = [
     ("zone_features", sql.ZONE_FEATURES_SQL),
     ("station_net_flow", sql.STATION_NET_FLOW_SQL),
     ("zone_hourly_profile", sql.ZONE_HOURLY_PROFILE_SQL),
+    ("bike_relocations", sql.BIKE_RELOCATIONS_SQL),
+    ("nearest_open_dock", sql.NEAREST_OPEN_DOCK_SQL),
 ]
 
 

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from vantage.operators.geo import nearest_targets
+
+DOCK_LEVELS = 7  # grids in the search for an open dock; the finest has cells of some 800 metres
+
 
 def departures(trips: DataFrame) -> DataFrame:
     """Trips starting at each exact (name, lat, lon); nulls group together."""
@@ -94,3 +98,41 @@ def station_net_flow(trips: DataFrame) -> DataFrame:
                          F.col("x").alias("lon"), F.col("d").alias("day"),
                          F.col("departures").cast("bigint"), F.col("arrivals").cast("bigint"),
                          (F.col("arrivals") - F.col("departures")).cast("bigint").alias("net_flow"))
+
+
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Bikes moved without a rental: the next trip starts at another station than the last one ended.
+
+    ``trips`` are raw trip rows; repeated ones are one trip. A trip without a station still stands between
+    its neighbours, and a trip that starts before the last one ended shows no move. A bike can
+    only make one trip at a time, so no bike's trips outgrow a task.
+    """
+    order = ["start_time", "stop_time", "start_station_id", "end_station_id"]
+    by_bike = Window.partitionBy("bike_id").orderBy(*order)
+    last = [F.lag(c).over(by_bike).alias(name) for c, name in (("end_station_id", "from_station_id"), ("stop_time", "left_at"))]
+    return trips.select("bike_id", *order).distinct().select("*", *last) \
+        .where("from_station_id <> start_station_id AND start_time >= left_at") \
+        .select("bike_id", "from_station_id", "left_at", F.col("start_station_id").alias("to_station_id"),
+                F.col("start_time").alias("found_at"))
+
+
+def dock_states(reports: DataFrame) -> DataFrame:
+    """Each station's last report of every hour: (station_id, hour, lat, lon, free_docks)."""
+    last = F.max_by(F.struct("lat", "lon", "free_docks"), F.struct("reported_at", "report_id")).alias("state")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("reported_at") / 3600) * 3600)
+    return reports.groupBy("station_id", hour.alias("hour")).agg(last) \
+        .select("station_id", "hour", "state.*")
+
+
+def nearest_open_docks(states: DataFrame) -> DataFrame:
+    """For every station and hour, the nearest other station that has a free dock then.
+
+    Ties go to the smallest station id. Without such a station, or without a position of its own, a
+    station gets nulls. ``states`` is read several times, so pass a written table.
+    """
+    placed = states.where("lat IS NOT NULL AND lon IS NOT NULL")
+    targets = placed.where("free_docks > 0").select(
+        "hour", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), F.col("station_id").alias("to_id"))
+    near = nearest_targets(placed.select("hour", "lat", "lon", F.col("station_id").alias("id")), targets, ("hour",), DOCK_LEVELS)
+    return states.join(near.select("hour", F.col("id").alias("station_id"), "near"), ["station_id", "hour"], "left") \
+        .select("station_id", "hour", "free_docks", F.col("near.to_id").alias("nearest_id"), F.col("near.km").alias("distance_km"))

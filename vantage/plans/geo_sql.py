@@ -21,7 +21,7 @@ def _number(raw: str) -> str:
             f"THEN TRY_CAST({core} AS DOUBLE) END")
 
 
-def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     rad = "0.017453292519943295"
     a = (f"pow(sin(({lat2} * {rad} - {lat1} * {rad}) / 2), 2) + cos({lat1} * {rad}) * "
          f"cos({lat2} * {rad}) * pow(sin(({lon2} * {rad} - {lon1} * {rad}) / 2), 2)")
@@ -47,7 +47,7 @@ pairs AS (
          CASE WHEN a.place_id < b.place_id THEN b.line_no ELSE a.line_no END AS line_2,
          greatest(a.place_id, b.place_id) AS id_2,
          CASE WHEN a.place_id < b.place_id THEN b.name ELSE a.name END AS name_2,
-         {_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km
+         {haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km
   FROM places a JOIN places b ON a.place_id < b.place_id)"""
 
 READ_PLACES_SQL = "WITH" + _PARSED + "\nSELECT * FROM places"
@@ -58,11 +58,11 @@ SELECT line_no, line, CASE WHEN blank THEN 'blank' WHEN n < 14 THEN 'too_few_fie
 FROM parsed WHERE blank OR n < 14 OR lon IS NULL OR lat IS NULL"""
 
 DISTANCE_TO_POINT_SQL = "WITH" + _PARSED + f"""
-SELECT line_no, place_id, name, {_haversine('55.751244', '37.618423', 'lat', 'lon')} AS distance_km
+SELECT line_no, place_id, name, {haversine_sql('55.751244', '37.618423', 'lat', 'lon')} AS distance_km
 FROM places"""
 
 NEAREST_PLACES_SQL = "WITH" + _PARSED + f""",
-d AS (SELECT line_no, place_id, name, {_haversine('55.751244', '37.618423', 'lat', 'lon')} AS distance_km
+d AS (SELECT line_no, place_id, name, {haversine_sql('55.751244', '37.618423', 'lat', 'lon')} AS distance_km
       FROM places)
 SELECT CAST(row_number() OVER (ORDER BY distance_km, place_id, line_no) AS INTEGER) AS rank,
        line_no, place_id, name, distance_km
@@ -85,7 +85,7 @@ FROM pairs ORDER BY distance_km DESC, id_1, id_2, line_1, line_2 LIMIT 10"""
 NEAREST_OTHER_PLACE_SQL = "WITH" + _PARSED + f""",
 others AS (
   SELECT a.line_no, a.place_id, a.name, b.line_no AS nearest_line, b.place_id AS nearest_id, b.name AS nearest_name,
-         {_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km
+         {haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km
   FROM places a JOIN places b ON a.place_id != b.place_id)
 SELECT * FROM others
 QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY distance_km, nearest_id, nearest_line) = 1"""

@@ -134,6 +134,18 @@ def zone_flows(spark: SparkSession, folder: str) -> DataFrame:
     return zo.zone_flows(read_table(spark, folder, "bike_trips"), _zones(spark, folder))
 
 
+def bike_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and when bikes were moved by van, to see what rebalancing does."""
+    return mob.bike_relocations(read_table(spark, folder, "bike_trips"))
+
+
+def nearest_open_dock(spark: SparkSession, folder: str) -> DataFrame:
+    """Where riders at a full station can leave their bike, hour by hour."""
+    states = write_table(mob.dock_states(read_table(spark, folder, "dock_reports")),
+                         f"{work_dir(spark, 'nearest_open_dock')}/states")
+    return mob.nearest_open_docks(states)
+
+
 def station_net_flow(spark: SparkSession, folder: str) -> DataFrame:
     return mob.station_net_flow(_trips(spark, folder))
 

@@ -7,6 +7,8 @@ zone queries test containment by brute force over every station and zone.
 
 from __future__ import annotations
 
+from vantage.plans.geo_sql import haversine_sql
+
 
 def _ring(r: str, px: str, py: str) -> tuple[str, str]:
     """(inside by even-odd crossings, on an edge) for ring ``r`` as DuckDB SQL."""
@@ -172,3 +174,26 @@ SELECT objectid, zone, start_count, end_count, total,
        || ',"start_count":' || start_count || ',"end_count":' || end_count || ',"total":' || total
        || '}}' AS feature
 FROM activity"""
+
+BIKE_RELOCATIONS_SQL = """
+WITH trips AS (
+  SELECT DISTINCT bike_id, start_time, stop_time, start_station_id, end_station_id FROM bike_trips),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY bike_id ORDER BY start_time NULLS FIRST, stop_time NULLS FIRST,
+                               start_station_id NULLS FIRST, end_station_id NULLS FIRST) AS n FROM trips)
+SELECT a.bike_id, a.end_station_id AS from_station_id, a.stop_time AS left_at,
+       b.start_station_id AS to_station_id, b.start_time AS found_at
+FROM numbered a JOIN numbered b ON a.bike_id = b.bike_id AND b.n = a.n + 1
+WHERE a.end_station_id != b.start_station_id AND b.start_time >= a.stop_time"""
+
+NEAREST_OPEN_DOCK_SQL = f"""
+WITH states AS (
+  SELECT *, date_trunc('hour', reported_at) AS hour FROM dock_reports
+  QUALIFY row_number() OVER (PARTITION BY station_id, hour ORDER BY reported_at DESC, report_id DESC) = 1),
+pairs AS (
+  SELECT a.station_id, a.hour, b.station_id AS nearest_id, {haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km
+  FROM states a JOIN states b ON a.hour = b.hour AND a.station_id != b.station_id
+  WHERE b.free_docks > 0 AND a.lat + a.lon + b.lat + b.lon IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.station_id, a.hour ORDER BY distance_km, nearest_id) = 1)
+SELECT station_id, hour, free_docks, nearest_id, distance_km
+FROM states LEFT JOIN pairs USING (station_id, hour)"""

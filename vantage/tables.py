@@ -25,6 +25,10 @@ SCHEMAS: dict[str, StructType] = {
         ("end_station_name", StringType()), ("end_lat", DoubleType()),
         ("end_lon", DoubleType()), ("bike_id", LongType()), ("user_type", StringType()),
         ("birth_year", IntegerType()), ("gender", IntegerType())),
+    "dock_reports": _schema(
+        ("report_id", LongType()), ("reported_at", TimestampType()), ("station_id", LongType()),
+        ("station_name", StringType()), ("lat", DoubleType()), ("lon", DoubleType()),
+        ("capacity", IntegerType()), ("bikes", IntegerType()), ("free_docks", IntegerType())),
     "zones": _schema(
         ("objectid", LongType()), ("zone", StringType()), ("borough", StringType()),
         ("location_id", LongType()), ("shape_leng", DoubleType()),

@@ -124,3 +124,17 @@ SELECT to_timestamp(t) AS report_time, window_minutes,
        CAST(row_number() OVER (PARTITION BY t, window_minutes ORDER BY message_count DESC, username) AS INTEGER) AS rank,
        username, message_count, username || ', ' || message_count AS line
 FROM live_counts"""
+
+TRENDING_WORDS_SQL = "WITH" + _DECODED + r""",
+counts AS (
+  SELECT s, word, count(*) AS n
+  FROM (SELECT CAST(floor(epoch_s / 600) AS BIGINT) * 600 AS s,
+               unnest(list_distinct(regexp_extract_all(lower(text), '[\p{L}\p{M}\p{Nd}]+'))) AS word FROM messages)
+  GROUP BY s, word),
+risen AS (
+  SELECT c.s, c.word, c.n AS message_count, coalesce(p.n, 0) AS previous_count
+  FROM counts c LEFT JOIN counts p ON p.word = c.word AND p.s = c.s - 600 WHERE c.n > coalesce(p.n, 0))
+SELECT to_timestamp(s) AS window_start,
+       CAST(row_number() OVER (PARTITION BY s ORDER BY message_count - previous_count DESC, message_count DESC, word) AS INTEGER) AS rank,
+       word, message_count, previous_count
+FROM risen QUALIFY rank <= 10"""

@@ -20,13 +20,14 @@ from vantage.streaming import monitor
 from vantage.streaming.arrivals import ArrivalMonitor
 from vantage.streaming.topic import TOPIC_SCHEMA, publish_to_files, read_file_topic, stage_in_order
 from vantage.streaming.upsert import KeyedTable
-from vantage.streaming.windows import activity_counts_stream, sliding_counts_stream
+from vantage.streaming.windows import activity_counts_stream, sliding_counts_stream, word_counts_stream
 from vantage.tables import SCHEMAS, read_table
 
 WINDOW_KEYS = ["window_start", "username"]
 REPORT_KEYS = ["report_time", "username"]
 CHUNKS = 2
 RETENTION_BATCHES = 12
+WORD_SCHEMA = "window_start timestamp, word string, message_count bigint"
 SLIDING_SCHEMA = "window_start timestamp, window_end timestamp, username string, message_count bigint"
 REPORT_SCHEMA = "report_time timestamp, username string, count_1m bigint, count_10m bigint"
 
@@ -55,6 +56,15 @@ def sender_window_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _counting_run(spark, folder, "sender_window_upsert")
 
 
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What the chat starts to talk about: the words that rise most from one ten-minute window to the next."""
+    out = work_dir(spark, "trending_words")
+    table = KeyedTable(f"{out}/counts", ["window_start", "word"])
+    messages = src.read_messages(read_file_topic(spark, _staged_log(spark, folder, out)))
+    monitor.run_available(word_counts_stream(messages), table.merge, f"{out}/checkpoint")
+    return ops.trending_words(table.read(spark, WORD_SCHEMA))
+
+
 def with_retention(spark: SparkSession, folder: str, lateness: str = "10 minutes",
                    max_ahead_s: int | None = None, batches: int = RETENTION_BATCHES) -> DataFrame:
     """Sliding counts with a lateness limit: state behind the watermark is evicted

@@ -90,6 +90,18 @@ others AS (
 SELECT * FROM others
 QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY distance_km, nearest_id, nearest_line) = 1"""
 
+PLACE_DEDUPLICATION_SQL = "WITH RECURSIVE" + _PARSED + f""",
+named AS (SELECT *, lower(trim(name, ' ')) AS key FROM places),
+links AS (
+  SELECT a.line_no AS a, b.line_no AS b FROM named a JOIN named b ON a.key = b.key AND a.key != ''
+  WHERE {haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 0.05),
+reached AS (
+  SELECT line_no AS a, line_no AS b FROM places
+  UNION
+  SELECT reached.a, links.b FROM reached JOIN links ON reached.b = links.a)
+SELECT line_no, place_id, name, kept_line, group_size
+FROM places JOIN (SELECT a AS line_no, min(b) AS kept_line, count(*) AS group_size FROM reached GROUP BY a) USING (line_no)"""
+
 GEO_REPORT_SQL = f"""
 WITH c AS ({CLOSEST_PAIRS_SQL}), f AS ({FARTHEST_PAIRS_SQL})
 SELECT 'closest' AS report, rank, id_1, name_1, id_2, name_2, round_even(distance_km, 3) AS distance_km FROM c

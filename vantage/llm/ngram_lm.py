@@ -7,10 +7,10 @@ positive can only add a level, and rarely more than one. The filter takes about
 a byte per training token instead of the n-grams themselves, so it is sent to
 every worker, and texts are scored where they lie.
 
-It grows with the corpus and holds every n-gram. Workers hold at most ``max_bytes``
-of it at a time: a larger filter is sent in pieces, each for a range of n-gram
-hashes, one after the other. What the pieces know of a text is put together before
-the text is scored, so the scores do not depend on their number.
+It grows with the corpus and holds every n-gram. A filter of more than ``max_bytes``
+is not sent to the workers: the texts' n-grams then go to the segments of the filter
+that hold them, and the answers come back to the texts. Texts are read as often as with
+a small filter, and the scores are the same.
 
 A plain unigram score beside it uses exact counts. The most frequent words are
 sent to the workers as a table of at most ``TABLE_WORDS`` entries; the few other
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ LEVEL = 0xA0761D6478BD642F
 PROBES = 4
 STEPS = 2                                 # quantisation levels for each doubling of a count
 BITS_PER_TOKEN = 8
-MAX_BYTES = 1 << 29
+MAX_BYTES = 1 << 27                       # of a filter that is sent; each Python worker has its own copy
 SEGMENT_TOKENS = 1 << 21                  # training tokens to a filter segment
 TABLE_WORDS = 1 << 20
 TEXTS = 2048                              # texts scored together
@@ -177,9 +178,6 @@ def fit_filter(docs: DataFrame, n_tokens: int, text_col: str = "text", max_bytes
     size = max(64, -(-n_tokens * BITS_PER_TOKEN // (1 << power)) + 7 & ~7)
     shift = 64 - power
 
-    def ngrams(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return np.concatenate([mixed(tokens), pair_keys(tokens, bounds)])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in gathered(batches, ngrams):
             cuts = np.searchsorted(keys, np.arange(1, 1 << power, dtype=np.uint64) << np.uint64(shift)) \
@@ -215,6 +213,11 @@ def pair_keys(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(before * PAIR + tokens)
 
 
+def ngrams(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The keys of all tokens, then those of each token with the one before it."""
+    return np.concatenate([mixed(tokens), pair_keys(tokens, bounds)])
+
+
 @dataclass
 class WordTable:
     """Exact counts of the most frequent words, found by the top bits of their hashes."""
@@ -256,11 +259,6 @@ def frequent_words(counts: DataFrame, most: int = TABLE_WORDS) -> tuple[WordTabl
     return table, kept == sum(n for _, n in sizes)
 
 
-def ngram_levels(piece: FilterPiece, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Two rows: the level of each token, and of each token with the one before it."""
-    return np.stack([piece.levels(mixed(tokens)), piece.levels(pair_keys(tokens, bounds))])
-
-
 def pair_scores(levels: np.ndarray, bounds: np.ndarray, vocabulary: int) -> np.ndarray:
     """Each text's log10 probability under the word-pair model, from the levels of its n-grams."""
     single, pairs = middle_count(levels)
@@ -272,53 +270,59 @@ def pair_scores(levels: np.ndarray, bounds: np.ndarray, vocabulary: int) -> np.n
     return np.add.reduceat(np.log10((pairs + PAIR_WEIGHT * alone) / (before + PAIR_WEIGHT)), bounds[:-1])
 
 
-def scores_by_pieces(texts: DataFrame, held: CountFilter, vocabulary: int) -> DataFrame:
-    """(id, twin, score) for each different (id, twin, text), looking n-grams up in one piece at a time.
+def looked_up_scores(texts: DataFrame, held: CountFilter, vocabulary: int) -> DataFrame:
+    """(id, twin, score) for each different (id, twin, text), without sending the filter to the workers.
 
-    A piece leaves for each text a bit for every n-gram it holds, and their levels.
+    Up to ``TEXTS`` texts form a part, which asks each segment once for the n-grams that they share with it.
+    One task answers what is asked of a segment, and the answers meet the part's texts again.
     """
     spark = texts.sparkSession
-    folder = work_dir(spark, "ngram-levels")
-    kind = texts.schema["id"].dataType.simpleString()
-
-    def finder(model):
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, TEXTS):
-                    part = batch.slice(start, TEXTS)
-                    tokens, bounds = tokens_of(part.column(2))
-                    levels = ngram_levels(model.value, tokens, bounds)
-                    found = []
-                    for a, b in zip(bounds, bounds[1:]):
-                        own = levels[:, a:b].ravel()
-                        found.append(np.packbits(own > 0).tobytes() + own[own > 0].tobytes())
-                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(
-                        (b - a for a, b in zip(bounds, bounds[1:])), pa.int64()), pa.array(found, pa.binary())],
-                        ["id", "twin", "size", "found"])
-        return find
-
-    for number, piece in enumerate(held.pieces()):
-        model = spark.sparkContext.broadcast(piece)
-        texts.select("id", "twin", "text").mapInArrow(finder(model), f"id {kind}, twin long, size long, found binary") \
-            .write.parquet(f"{folder}/piece={number}")
-        model.destroy()
+    path = f"{work_dir(spark, 'ngram-levels')}/asked"
+    kind, shift, size = texts.schema["id"].dataType.simpleString(), held.shift, held.size
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["part", "segment", "keys", "id", "twin", "text"]
         for batch in batches:
-            scores = []
-            for size, found in zip(batch.column(2).to_pylist(), batch.column(3)):
-                levels = np.zeros(2 * size, np.uint8)
-                for block in found:
-                    raw = np.frombuffer(block.as_py(), np.uint8)
-                    cut = -(-2 * size // 8)
-                    levels[np.unpackbits(raw[:cut], count=2 * size) > 0] = raw[cut:]
-                scores.append(pair_scores(levels.reshape(2, size), np.array([0, size]), vocabulary)[0])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.float64())],
-                                             ["id", "twin", "score"])
-
-    # Repeated rows leave the same bytes, which count once.
-    return spark.read.parquet(folder).groupBy("id", "twin", "size").agg(F.collect_set("found").alias("found")) \
-        .mapInArrow(score, f"id {kind}, twin long, score double")
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                # The rows are written once, so a part's number only has to be unique.
+                number = uuid4().int >> 65
+                keys = np.unique(ngrams(*tokens_of(part.column(2))))
+                segments, firsts = np.unique(keys >> np.uint64(shift), return_index=True)
+                asked = pa.array([block.tobytes() for block in np.split(keys, firsts[1:])], pa.binary())
+                n, m = part.num_rows, len(segments)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, number)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
+                                                  *part.columns], names)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(m, number)), pa.array(segments.astype(np.int32)), asked,
+                                                  *(pa.nulls(m, column.type) for column in part.columns)], names)
+
+    def answer(key: tuple[pa.Scalar, ...], asked: pa.Table, segment: pa.Table) -> pa.Table:
+        questions = [np.frombuffer(keys.as_py(), np.uint64) for keys in asked["keys"]]
+        keys = np.concatenate([*questions, np.zeros(0, np.uint64)])
+        levels = np.zeros(len(keys), np.uint8)
+        if len(keys) and segment.num_rows:
+            bits = np.frombuffer(segment["block"][0].as_py(), np.uint8)
+            levels = FilterPiece(bits, shift, size, key[0].as_py()).levels(keys)
+        ends = np.cumsum([0, *map(len, questions)])
+        return pa.table([asked["part"], asked["segment"], pa.array([levels[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())],
+                        ["part", "segment", "levels"])
+
+    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, bounds = tokens_of(own["text"].combine_chunks())
+        # Segments are ranges of keys, so their answers follow each other like the sorted keys.
+        answers = answers.sort_by("segment")
+        levels = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8)
+        back = np.unique(ngrams(tokens, bounds), return_inverse=True)[1]
+        return pa.table([own["id"], own["twin"], pa.array(pair_scores(levels[back].reshape(2, -1), bounds, vocabulary))],
+                        ["id", "twin", "score"])
+
+    texts.mapInArrow(ask, f"part long, segment int, keys binary, id {kind}, twin long, text string").write.parquet(path)
+    written = spark.read.parquet(path)
+    answers = written.where("segment IS NOT NULL").select("part", "segment", "keys").groupBy("segment") \
+        .cogroup(held.segments.groupBy("segment")).applyInArrow(answer, "part long, segment int, levels binary")
+    scores = written.where("segment IS NULL").select("part", "id", "twin", "text").groupBy("part") \
+        .cogroup(answers.groupBy("part")).applyInArrow(score, f"id {kind}, twin long, score double")
+    return scores.groupBy("id", "twin").agg(F.first("score").alias("score"))
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, held: CountFilter, id_col: str = "doc_id",
@@ -336,9 +340,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, held: CountFilter, id_col: s
     vocabulary = total + distinct + 1
     norm = np.log10(vocabulary)
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("twin"), F.col(text_col).alias("text"))
-    in_pieces = held.n_pieces > 1
-    by_pieces = scores_by_pieces(texts, held, vocabulary) if in_pieces else None
-    model = spark.sparkContext.broadcast((table, None if in_pieces else next(held.pieces())))
+    too_large = held.n_pieces > 1
+    model = spark.sparkContext.broadcast((table, None if too_large else next(held.pieces())))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, piece = model.value
@@ -348,7 +351,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, held: CountFilter, id_col: s
                 tokens, bounds = tokens_of(part.column(2))
                 exact = table.find(tokens)
                 base = np.where(exact > 0, np.log10(exact + 1) - norm, 0.0 if not whole else -norm)
-                chance = pair_scores(ngram_levels(piece, tokens, bounds), bounds, vocabulary) if piece \
+                chance = pair_scores(piece.levels(ngrams(tokens, bounds)).reshape(2, -1), bounds, vocabulary) if piece \
                     else np.zeros(part.num_rows)
                 open_words = tokens.view(np.int64)[exact == 0] if not whole else np.zeros(0, np.int64)
                 missing = np.add.reduceat((exact == 0).astype(np.int64), bounds[:-1])
@@ -374,9 +377,9 @@ def score_texts(docs: DataFrame, counts: DataFrame, held: CountFilter, id_col: s
         scored = scored.drop("open").join(rest, "row", "left") \
             .withColumn("base", F.col("base") + F.coalesce("rest", F.lit(0.0))) \
             .withColumn("known", F.col("known") + F.coalesce("found", F.lit(0)))
-    if in_pieces:
-        by_pieces = by_pieces.select(F.col("id").alias("_id"), F.col("twin").alias("_twin"), F.col("score").alias("_score"))
-        scored = scored.join(by_pieces, F.col("id").eqNullSafe(F.col("_id")) & (F.col("twin") == F.col("_twin"))) \
+    if too_large:
+        looked_up = looked_up_scores(texts, held, vocabulary).select(F.col("id").alias("_id"), F.col("twin").alias("_twin"), F.col("score").alias("_score"))
+        scored = scored.join(looked_up, F.col("id").eqNullSafe(F.col("_id")) & (F.col("twin") == F.col("_twin"))) \
             .withColumn("score", F.col("_score"))
     return scored.select(F.col("id").alias(id_col), "n_tokens", F.col("known").alias("n_known"),
                          F.lit(int(total)).alias("train_tokens"), F.col("base").alias("base_score"), "score")

@@ -51,6 +51,18 @@ def test_many_blocks(spark, monkeypatch, sf001):
     assert mined(spark, rows, 10) == brute_force(rows, 10)
 
 
+def test_blocks_in_separate_tasks(spark, monkeypatch, sf001):
+    """Blocks must meet wherever they are, not only when all of them share one task."""
+    vectors = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "label", "embedding")
+    monkeypatch.setattr(hard, "BLOCK", 5000)
+    rows = [tuple(r) for r in vectors.collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert mined(spark, rows, 10) == brute_force(rows, 10)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_huge_components():
     left = np.array([[1 << 30, 3], [1, 1]])
     assert hard.products(left, left).tolist() == [[(1 << 60) + 9, (1 << 30) + 3], [(1 << 30) + 3, 2]]

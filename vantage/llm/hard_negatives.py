@@ -91,7 +91,8 @@ def walk(ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, allowed, anch
     worst = low.copy()       # what a candidate must score to matter
     at, step, scored = 0, FIRST_STEP, 0
     while at < len(order):
-        reachable = lengths[owner] * bounds[order[at]] * (1 + 1e-9) + 1e-3 >= worst
+        most = lengths[owner] * bounds[order[at]]
+        reachable = most + np.abs(most) * 1e-9 + 1e-3 >= worst
         active = np.flatnonzero(reachable)
         if not len(active):
             break
@@ -142,7 +143,7 @@ def search_blocks(vectors: DataFrame, wanted: DataFrame, centres: np.ndarray, sa
         out = []
         for c in np.unique(cluster):
             members = np.flatnonzero(cluster == c)
-            angle = np.arccos(np.clip(own_units[members] @ centres[c], -1, 1)).max()
+            angle = np.arccos(np.clip(own_units[members] @ centres[c], -1, 1)).max() + 1e-7  # for rounding
             away = np.arccos(np.clip(units @ centres[c], -1, 1)) - angle
             mine = np.flatnonzero(cluster[of_search] == c)
             owner = np.searchsorted(members, of_search[mine])
@@ -158,7 +159,9 @@ def search_blocks(vectors: DataFrame, wanted: DataFrame, centres: np.ndarray, sa
         return pa.table(list(np.concatenate(out, axis=1)), names=names)
 
     def dealt(df: DataFrame, own: int, name: str, others: int, other: str) -> DataFrame:
-        return df.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(own))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        # Both numbers need one type on both sides: Spark deals equal numbers of different types to different tasks.
+        return df.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(own)).cast("int")) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
     left = dealt(vectors, blocks[0], "block", blocks[1], "group").select("block", "group", "id", "label", "vector")
     # Both sides may come from one table; new columns keep Spark from taking them for each other's.

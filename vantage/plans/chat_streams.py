@@ -312,15 +312,16 @@ def live_activity_log(spark: SparkSession, folder: str, chunks: int = CHUNKS) ->
 
     A report counts the messages of the last one and ten minutes that have been appended to the log by
     its time. So late messages are missing from earlier reports, and those stamped ahead count on arrival.
+    The log is replayed by append time, which its offsets need not follow.
     """
     out = work_dir(spark, "live_activity_log")
     log = read_table(spark, folder, "chat_log")
     live = ArrivalMonitor(out, lambda batch: src.read_messages(batch, keep=("log_time",)))
-    bounds = log.agg(F.min("log_offset"), F.max("log_offset")).first()
+    bounds = log.agg(F.min(F.unix_micros("log_time")), F.max(F.unix_micros("log_time"))).first()
     start, end = (bounds[0], bounds[1] + 1) if bounds[0] is not None else (0, 0)
     cuts = sorted({start + (end - start) * i // chunks for i in range(chunks + 1)})
     for lo, hi in zip(cuts, cuts[1:]):
-        stage_in_order(log, f"{out}/topic", "log_offset", 1, lo, hi)
+        stage_in_order(log, f"{out}/topic", "log_time", 1, lo, hi)
         monitor.run_available(read_file_topic(spark, f"{out}/topic", None), live.update, f"{out}/checkpoint", "append")
     live.finish(spark)
     ranked = spread_row_number(live.reports(spark), ["report_s", "window_minutes"], [F.desc("message_count"), F.asc("username")])

@@ -41,8 +41,8 @@ def count_changes(messages: DataFrame) -> DataFrame:
 
 
 def counts_between(changes: DataFrame, after: int, until: int) -> DataFrame:
-    """Every count above 0 at the report times after ``after``, up to ``until``."""
-    due = changes.where(F.col("at") <= until) \
+    """Every count above 0 at the report times after ``after``, up to ``until``; none if no report has become due."""
+    due = changes.where((F.col("at") <= until) & F.lit(after < until)) \
         .groupBy("window_minutes", "username", F.greatest("at", F.lit(after + EVERY)).alias("at")).agg(F.sum("change").alias("change"))
     order = Window.partitionBy("window_minutes", "username").orderBy("at")
     held = due.select("window_minutes", "username", "at", F.sum("change").over(order).alias("message_count"),

@@ -143,3 +143,12 @@ def test_report_side_outputs_equal_their_queries(spark, sf0001):
     for name in ("zone_features", "station_features"):
         lines = sorted(r.value for r in spark.read.text(f"{newest}/{name}").collect())
         assert lines == sorted(r.feature for r in getattr(mobility, name)(spark, sf0001).collect()), name
+
+
+def test_open_docks_are_found_without_a_broadcast(spark, sf001):
+    """Seekers look in many cells, so a small table could fill the driver if it were broadcast."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1k")
+    try:
+        assert mobility.nearest_open_dock(spark, sf001).where("nearest_id is not null").count() > 0
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")

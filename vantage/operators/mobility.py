@@ -134,5 +134,5 @@ def nearest_open_docks(states: DataFrame) -> DataFrame:
     targets = placed.where("free_docks > 0").select(
         "hour", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), F.col("station_id").alias("to_id"))
     near = nearest_targets(placed.select("hour", "lat", "lon", F.col("station_id").alias("id")), targets, ("hour",), DOCK_LEVELS)
-    return states.join(near.select("hour", F.col("id").alias("station_id"), "near"), ["station_id", "hour"], "left") \
+    return states.join(near.select("hour", F.col("id").alias("station_id"), "near").hint("merge"), ["station_id", "hour"], "left") \
         .select("station_id", "hour", "free_docks", F.col("near.to_id").alias("nearest_id"), F.col("near.km").alias("distance_km"))

@@ -180,3 +180,8 @@ def test_item_neighbours_by_brute_force(spark):
     got = rc.predict_item_knn(spark.createDataFrame(sorted(set(test)), schema), spark.createDataFrame(train, schema), k=5)
     found = {(r.user_id, r.movie_id, r.rating): r.prediction for r in got.collect()}
     assert found == pytest.approx(expected) and len(expected) > 20
+
+
+def test_factorisation_drops_shuffle_files_on_the_way():
+    """Checkpoints between iterations let MLlib delete shuffle files, which otherwise pile up over a grid search."""
+    assert 0 < fz.als_estimator(blocks=10).getCheckpointInterval() < fz.MAX_ITER / 2

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
 from vantage.operators import factorization as fz
+from vantage.operators import products
 from vantage.operators import recommend as rc
 from vantage.plans import recommend, recommend_sql as sql
 
@@ -185,3 +186,13 @@ def test_item_neighbours_by_brute_force(spark):
 def test_factorisation_drops_shuffle_files_on_the_way():
     """Checkpoints between iterations let MLlib delete shuffle files, which otherwise pile up over a grid search."""
     assert 0 < fz.als_estimator(blocks=10).getCheckpointInterval() < fz.MAX_ITER / 2
+
+
+def test_nearest_users_survive_leaving_out_the_rest(spark, sf001, monkeypatch):
+    """Far fewer pairs, but the same neighbours, however the users are split into parts and blocks."""
+    train = rc.split_ratings(spark.read.parquet(f"{sf001}/ratings.parquet")).where("side = 'train'")
+    monkeypatch.setattr(products, "DEALT_BLOCKS", 2)
+    every, near = (rc.user_similarity(train, users=20, nearest=k) for k in (None, 3))
+    assert near.count() < every.count() / 2
+    want, got = (sorted(map(tuple, rc.top_neighbors(rc.symmetrize(x), 3).collect())) for x in (every, near))
+    assert got == want

@@ -196,3 +196,26 @@ def test_nearest_users_survive_leaving_out_the_rest(spark, sf001, monkeypatch):
     assert near.count() < every.count() / 2
     want, got = (sorted(map(tuple, rc.top_neighbors(rc.symmetrize(x), 3).collect())) for x in (every, near))
     assert got == want
+
+
+@pytest.mark.parametrize("slab_rows", [64_000_000, 5_000])
+def test_only_the_nearest_users_leave_their_task(spark, sf001, monkeypatch, slab_rows):
+    """What is shuffled and sorted afterwards grows with the users, not with all that seemed near on the way."""
+    train = rc.split_ratings(spark.read.parquet(f"{sf001}/ratings.parquet")).where("side = 'train'")
+    monkeypatch.setattr(products, "SLAB_ROWS", slab_rows, raising=False)
+    monkeypatch.setattr(products, "OTHERS", 50, raising=False)
+    every, near = (rc.user_similarity(train, users=20, nearest=k) for k in (None, 3))
+    slabs = train.count() // slab_rows + 1
+    assert near.count() <= 3 * slabs * train.select("user_id").distinct().count()
+    want, got = (sorted(map(tuple, rc.top_neighbors(rc.symmetrize(x), 3).collect())) for x in (every, near))
+    assert got == want
+
+
+def test_many_equally_similar_movies(spark):
+    """Of neighbours that tie once rounded the smallest ids win, also in the products' own choice."""
+    rows = [(u, m, x) for u, x in ((1, 3.0), (2, 4.5), (3, 0.1)) for m in range(40)]
+    near = products.user_similarity(spark.createDataFrame([(m, u, x * (1 + m % 3)) for u, m, x in rows],
+                                                          "user_id bigint, movie_id bigint, rating double"),
+                                    users=7, nearest=4, decimals=9)
+    got = rc.top_neighbors(rc.symmetrize(near), 4, decimals=9).where("u1 = 20").orderBy("rank").collect()
+    assert [r.u2 for r in got] == [0, 1, 2, 3]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -219,3 +220,24 @@ def test_many_equally_similar_movies(spark):
                                     users=7, nearest=4, decimals=9)
     got = rc.top_neighbors(rc.symmetrize(near), 4, decimals=9).where("u1 = 20").orderBy("rank").collect()
     assert [r.u2 for r in got] == [0, 1, 2, 3]
+
+
+def test_grid_search_deletes_the_files_of_finished_fits(spark, sf0001, monkeypatch):
+    from vantage.session import delete_unused_files
+
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles
+    left = []
+
+    def delete(session):
+        delete_unused_files(session)
+        left.append(files().size())
+
+    monkeypatch.setattr(fz, "delete_unused_files", delete)
+    train = rc.split_ratings(spark.read.parquet(f"{sf0001}/ratings.parquet")).where("side = 'train'")
+    fz.tune_als(train, (2,), (0.01, 0.1, 1.0), 2, parallelism=1, max_iter=2)
+    assert len(left) == 6
+    deadline = time.monotonic() + 20
+    while files().size() > max(left) / 2 and time.monotonic() < deadline:
+        delete_unused_files(spark)
+        time.sleep(0.5)
+    assert files().size() <= max(left) / 2

@@ -77,3 +77,18 @@ def test_recommendations_keep_to_unrated_movies(spark, sf0001, odd):
         assert got.select("user_id").distinct().count() == rated.where("user_id is not null").select("user_id").distinct().count()
         assert got.groupBy("user_id", "movie_id").count().where("count > 1").count() == 0
         assert got.where("prediction is null or isnan(prediction) or rank not between 1 and 10").count() == 0
+
+
+def test_users_of_a_block_are_scored_in_turns(spark):
+    """More users than are scored at once: each gets the best movies that they haven't rated."""
+    users, movies = 1300, 6
+    factors = spark.createDataFrame([("user", u, [1.0 if u % 2 else -1.0]) for u in range(users)]
+                                    + [("movie", m, [float(m)]) for m in range(movies)], "kind string, id bigint, features array<double>")
+    got = products.best_unrated(factors, spark.range(movies).withColumnRenamed("id", "movie_id"),
+                                spark.createDataFrame([(u, u % movies) for u in range(users)], "user_id bigint, movie_id bigint"), 2)
+    expected = []
+    for u in range(users):
+        left = sorted((m for m in range(movies) if m != u % movies), reverse=u % 2 == 1)[:2]
+        expected += [(u, i + 1, m) for i, m in enumerate(left)]
+    assert sorted((r.user_id, r["rank"], r.movie_id) for r in got.collect()) == expected
+    assert products.SCORED_USERS > products.SCORED_AT_ONCE

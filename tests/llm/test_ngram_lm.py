@@ -78,6 +78,23 @@ def test_packed_counts_come_back():
     assert np.array_equal(a, keys) and np.array_equal(b, counts)
 
 
+def test_few_texts_are_hashed_at_once(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(lm, "PORTION", 100)
+    texts = ["one two three"] * 50 + [None, "", "long " * 40, ""] + ["four"] * 50
+    batch = pa.record_batch([pa.array(texts)], ["text"])
+    sizes = []
+
+    def keys_of(tokens, bounds):
+        sizes.append(len(tokens))
+        return tokens
+
+    keys, counts = zip(*lm.gathered(iter([batch]), keys_of))
+    assert max(sizes) == 51 and sum(sizes) == 50 * 4 + 1 + 1 + 41 + 1 + 50 * 2
+    assert len(keys) == 1 and sorted(counts[0]) == [40, 50, 50, 50, 50, len(texts)]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 1.0), (1, "", 1.0), (None, "the the", 2.0), (None, "the the", 2.0), (4, "the " * 300_000, 0.0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n double")

@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vantage.llm.corpus import is_held_out, read_table
+from vantage.llm.corpus import is_held_out, read_table, text_bytes
 from vantage.llm.counting import added_up, counted, packed, unpacked
 from vantage.llm.words import SPACED, hash_words, mixed
 from vantage.session import work_dir
@@ -42,7 +42,7 @@ BITS_PER_TOKEN = 8
 MAX_BYTES = 1 << 27                       # of a filter that is sent; each Python worker has its own copy
 SEGMENT_TOKENS = 1 << 21                  # training tokens to a filter segment
 TABLE_WORDS = 1 << 20
-TEXTS = 2048                              # texts scored together
+PORTION = 1 << 22                         # bytes of text that a task works on at once
 HELD_NGRAMS = 1 << 22                     # n-grams a task gathers before it adds up equal ones
 PAIR_WEIGHT = 200.0                       # pseudo-count with which the unigram model smooths word pairs
 FOLDS, HELD = 7, 2
@@ -60,16 +60,29 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, bounds
 
 
+def portions(batch: pa.RecordBatch, text: int = 0) -> Iterator[pa.RecordBatch]:
+    """Slices with up to ``PORTION`` bytes in column ``text``, or with a single longer text.
+
+    A batch has a fixed number of rows, and the hashes of all its words take many times the memory of the text.
+    """
+    bounds = text_bytes(batch.column(text))[1]
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + PORTION, side="right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def gathered(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Counts of the keys in a task's texts, added up whenever enough have come together."""
     keys: list[np.ndarray] = []
     size = 0
-    for batch in batches:
-        keys.append(keys_of(*tokens_of(batch.column(0))))
+    for part in (part for batch in batches for part in portions(batch)):
+        keys.append(keys_of(*tokens_of(part.column(0))))
         size += len(keys[-1])
         if size >= HELD_NGRAMS:
-            yield counted(keys)
-            keys, size = [], 0
+            found, keys, size = counted(keys), [], 0
+            yield found
     yield counted(keys)
 
 
@@ -182,9 +195,9 @@ def fit_filter(docs: DataFrame, n_tokens: int, text_col: str = "text", max_bytes
         for keys, counts in gathered(batches, ngrams):
             cuts = np.searchsorted(keys, np.arange(1, 1 << power, dtype=np.uint64) << np.uint64(shift)) \
                 if power else []
-            rows = [{"segment": i, "block": packed(k, c)} for i, (k, c) in
-                    enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))) if len(k)]
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+            for i, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))):
+                if len(k):
+                    yield pa.RecordBatch.from_pylist([{"segment": i, "block": packed(k, c)}], schema=schema)
 
     def hold(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [unpacked(b.as_py()) for batch in blocks for b in batch.column("block")]
@@ -273,7 +286,7 @@ def pair_scores(levels: np.ndarray, bounds: np.ndarray, vocabulary: int) -> np.n
 def looked_up_scores(texts: DataFrame, held: CountFilter, vocabulary: int) -> DataFrame:
     """(id, twin, score) for each different (id, twin, text), without sending the filter to the workers.
 
-    Up to ``TEXTS`` texts form a part, which asks each segment once for the n-grams that they share with it.
+    The texts of a portion form a part, which asks each segment once for the n-grams that they share with it.
     One task answers what is asked of a segment, and the answers meet the part's texts again.
     """
     spark = texts.sparkSession
@@ -283,8 +296,7 @@ def looked_up_scores(texts: DataFrame, held: CountFilter, vocabulary: int) -> Da
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["part", "segment", "keys", "id", "twin", "text"]
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(start, TEXTS)
+            for part in portions(batch, 2):
                 # The rows are written once, so a part's number only has to be unique.
                 number = uuid4().int >> 65
                 keys = np.unique(ngrams(*tokens_of(part.column(2))))
@@ -346,8 +358,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, held: CountFilter, id_col: s
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, piece = model.value
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(start, TEXTS)
+            for part in portions(batch, 2):
                 tokens, bounds = tokens_of(part.column(2))
                 exact = table.find(tokens)
                 base = np.where(exact > 0, np.log10(exact + 1) - norm, 0.0 if not whole else -norm)

@@ -241,3 +241,21 @@ def test_grid_search_deletes_the_files_of_finished_fits(spark, sf0001, monkeypat
         delete_unused_files(spark)
         time.sleep(0.5)
     assert files().size() <= max(left) / 2
+
+
+def test_neighbors_are_asked_once_for_all_ratings(spark, monkeypatch):
+    test = [(1, m, 3.0) for m in range(200)] + [(1, 7, 3.0), (2, 7, None), (None, 7, 1.0), (2, None, 1.0), (3, 7, 1.0)]
+    train = [(u, m, float(u % 5)) for u in range(10, 60) for m in (u, 7, 1000 + u)] + [(10, 7, 4.5), (11, None, 1.0), (None, 7, 1.0), (12, 7, None)]
+    near = [(u, v, 1 / v) for u in (1, 2) for v in range(10, 60)] + [(3, 99, 0.5), (1, None, 0.5), (None, 10, 0.5)]
+    test, train = (spark.createDataFrame(x, "user_id long, movie_id long, rating double") for x in (test, train))
+    near = spark.createDataFrame(near, "u1 long, u2 long, sim double")
+    sent = []
+    dealt = products.dealt
+    monkeypatch.setattr(products, "dealt", lambda rows, *args: sent.append(rows.count()) or dealt(rows, *args))
+    got = rc.neighbor_ratings(test, near, train)
+    asked = test.join(near.withColumnRenamed("u1", "user_id"), "user_id")
+    own = train.select(F.col("user_id").alias("u2"), "movie_id", F.col("rating").alias("neighbor_rating"))
+    want = asked.join(own, ["u2", "movie_id"]).select("user_id", "movie_id", "rating", F.col("u2").alias("neighbor_id"), "sim", "neighbor_rating")
+    assert got.dtypes == want.dtypes
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert 0 < sent[0] < 100 < asked.count()

@@ -259,3 +259,20 @@ def test_neighbors_are_asked_once_for_all_ratings(spark, monkeypatch):
     assert got.dtypes == want.dtypes
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
     assert 0 < sent[0] < 100 < asked.count()
+
+
+def test_grid_search_threads_have_their_own_properties(spark, monkeypatch):
+    seen = []
+
+    def evaluate(self, scored):
+        sc = scored.sparkSession.sparkContext
+        properties = sc._jsc.sc().getLocalProperties()
+        seen.append(properties)
+        properties.setProperty("test.thread", str(len(seen)))
+        return 1.0
+
+    monkeypatch.setattr(fz.TidyEvaluator, "_evaluate", evaluate)
+    ratings = spark.createDataFrame([(u, m, float((u * m) % 5)) for u in range(12) for m in range(9)],
+                                    "user_id long, movie_id long, rating double")
+    fz.tune_als(ratings, ranks=(2,), regs=(0.1, 1.0), folds=2, parallelism=2, max_iter=1)
+    assert len({p.getProperty("test.thread") for p in seen}) == len(seen) == 4

@@ -276,3 +276,11 @@ def test_grid_search_threads_have_their_own_properties(spark, monkeypatch):
                                     "user_id long, movie_id long, rating double")
     fz.tune_als(ratings, ranks=(2,), regs=(0.1, 1.0), folds=2, parallelism=2, max_iter=1)
     assert len({p.getProperty("test.thread") for p in seen}) == len(seen) == 4
+
+
+def test_comparison_frees_the_disk_of_the_factorisation_first(spark, sf0001, monkeypatch):
+    steps, compare = [], recommend._compare
+    monkeypatch.setattr(recommend, "delete_unused_files", lambda spark: steps.append("deleted"))
+    monkeypatch.setattr(recommend, "_compare", lambda *models: steps.append("compared") or compare(*models))
+    recommend.compare_models(spark, sf0001, {"ranks": (2,), "regs": (0.1,), "folds": 2, "seed": 1})
+    assert steps == ["deleted", "compared"]

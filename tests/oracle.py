@@ -80,3 +80,17 @@ def assert_same(df, con, sql: str, rel: float = 1e-9, ordered: bool = False) ->
         expected = sorted(expected, key=_key)
     for g, e in zip(got, expected):
         assert _close(g, e, rel), (g, e)
+
+
+def shuffled_bytes(df) -> int:
+    """Size of the shuffle files that computing all rows of ``df`` leaves."""
+    manager = df.sparkSession.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes() -> dict[str, int]:
+        files = manager.getAllFiles()
+        files = [files.apply(i) for i in range(files.size())]
+        return {f.getPath(): f.length() for f in files if f.getName().endswith(".data")}
+
+    before = sizes()
+    df.write.format("noop").mode("overwrite").save()
+    return sum(n for path, n in sizes().items() if path not in before)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql
+from tests.oracle import assert_same, duck, rows_of_spark, rows_of_sql, shuffled_bytes
 from vantage.operators import factorization as fz
 from vantage.operators import products
 from vantage.operators import recommend as rc
@@ -71,6 +71,14 @@ def test_salted_pairs_equal_plain_self_join(spark):
     assert sorted(rows_of_spark(salted)) == sorted(rows_of_spark(plain))
 
 
+def test_popular_movies_are_not_copied_for_each_part(spark):
+    """What is shuffled for the pairs is about the ratings themselves, and a bounded multiple for split movies."""
+    train = spark.range(5000).selectExpr("id * 7 AS user_id", "id % 2 AS movie_id", "double(id % 9) AS rating")
+    once = shuffled_bytes(train.repartition(8, "movie_id"))
+    assert 0 < shuffled_bytes(rc.co_ratings(train)) < 2 * once
+    assert shuffled_bytes(rc.co_ratings(train, salt_rows=10)) < 30 * once
+
+
 def test_split_is_disjoint_and_complete(spark, odd):
     split = recommend.split_ratings(spark, odd)
     ratings = spark.read.parquet(f"{odd}/ratings.parquet").where("rating IS NOT NULL")

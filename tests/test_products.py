@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from tests.oracle import shuffled_bytes
 from vantage.operators import products
 
 RATING = "user_id bigint, movie_id bigint, rating double"
@@ -37,6 +38,12 @@ def test_similarity_by_brute_force(spark, monkeypatch, users, dense, pairs):
     assert all(found[k] == pytest.approx(expected[k], rel=1e-9) for k in expected)
 
 
+def test_blocks_are_not_copied_for_the_others_they_meet(spark):
+    rated = spark.range(60_000).selectExpr("id % 600 AS user_id", "id * 7919 % 5003 AS movie_id", "double(id % 9) AS rating")
+    once = shuffled_bytes(rated.repartition(8, "user_id"))
+    assert 0 < shuffled_bytes(products.user_similarity(rated, users=20)) < 3 * once
+
+
 def test_similarity_of_ratings_without_direction(spark):
     rows = [(1, m, 0.0) for m in (1, 2)] + [(u, m, 4.0) for u in (2, 3) for m in (1, 2)] + [(4, 1, math.inf), (4, 2, 1.0)]
     got = {(r.u1, r.u2): r.sim for r in products.user_similarity(spark.createDataFrame(rows, RATING)).collect()}
